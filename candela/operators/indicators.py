@@ -17,7 +17,7 @@ Two ways to evaluate the same expressions:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -181,7 +181,14 @@ def momentum(df: DataFrame, w: WindowSpec, p: IndicatorParams = DEFAULT_PARAMS)
     return df.withColumn("Momentum", F.col("close") - F.lag("close", p.momentum_lag).over(w))
 
 
-def _apply_all(df: DataFrame, w: WindowSpec, p: IndicatorParams, with_returns: bool) -> DataFrame:
+Extra = Callable[[DataFrame, WindowSpec], DataFrame]
+
+
+def _apply_all(
+    df: DataFrame, w: WindowSpec, p: IndicatorParams, with_returns: bool, extra: Extra | None = None
+) -> DataFrame:
+    if extra is not None:
+        df = extra(df, w)
     if with_returns:
         df = daily_returns(df, w)
     df = bollinger_bands(df, w, p)
@@ -198,13 +205,14 @@ def add_indicators(
     order: Sequence[str] = ("date",),
     params: IndicatorParams = DEFAULT_PARAMS,
     with_returns: bool = True,
+    extra: Extra | None = None,
 ) -> DataFrame:
     """All indicators, windowing over each key's whole series.
 
     All windows share one partitioning and ordering, so Spark plans a single
     exchange and sort followed by a chain of window operators.
     """
-    return _apply_all(bars, series_window(key, order), params, with_returns)
+    return _apply_all(bars, series_window(key, order), params, with_returns, extra)
 
 
 def add_indicators_chunked(
@@ -214,6 +222,7 @@ def add_indicators_chunked(
     order: Sequence[str] = ("date",),
     params: IndicatorParams = DEFAULT_PARAMS,
     with_returns: bool = True,
+    extra: Extra | None = None,
 ) -> DataFrame:
     """All indicators, windowing over chunks of each series plus their look-back.
 
@@ -222,7 +231,8 @@ def add_indicators_chunked(
     ``params.lookback`` bars before it, taken from earlier chunks however short
     they are, so results equal those of ``add_indicators`` while no task holds
     more than one chunk of a ticker. Only ``close`` and the ordering columns of
-    look-back bars are shuffled.
+    look-back bars are shuffled. ``extra(df, window)`` may add further window
+    columns over the same chunk window (look-back bars precede a chunk's own).
     """
     k = params.lookback
     key, order = list(key), list(order)
@@ -251,5 +261,5 @@ def add_indicators_chunked(
     )
     frame = own.withColumn("_target", F.col("_chunk")).drop("_chunk").withColumn("_own", F.lit(True))
     both = frame.unionByName(halo, allowMissingColumns=True)
-    out = _apply_all(both, series_window([*key, "_target"], order), params, with_returns)
+    out = _apply_all(both, series_window([*key, "_target"], order), params, with_returns, extra)
     return out.where(F.col("_own")).drop("_target", "_own")
