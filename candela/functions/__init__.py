@@ -5,6 +5,7 @@ from candela.functions.columns import (
     date_parts,
     is_json_object,
     nan_to_null,
+    parse_json_object,
     strict_iso_date,
     volume_to_long,
 )
@@ -14,6 +15,7 @@ __all__ = [
     "date_parts",
     "is_json_object",
     "nan_to_null",
+    "parse_json_object",
     "strict_iso_date",
     "volume_to_long",
 ]

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Exact ISO day text: four-digit year, two-digit month and day.
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -69,9 +70,21 @@ def date_parts(date_col: Column | str) -> list[Column]:
     ]
 
 
-def is_json_object(c: Column | str) -> Column:
-    """True when the text parses as one JSON object (``{}`` included).
+CORRUPT_RECORD = "_corrupt_record"
+
+
+def parse_json_object(c: Column | str, schema: T.StructType) -> Column:
+    """Text parsed as one JSON object with ``schema``; NULL when it is not one.
 
-    NULL, empty, truncated or plain text, a JSON ``null`` and arrays give false.
+    NULL, empty, truncated or plain text, a JSON ``null``, numbers, strings and
+    arrays give NULL; ``{}`` gives a struct of NULLs. NaN and Infinity are
+    accepted as numbers. Unknown fields are ignored, missing ones are NULL.
     """
-    return F.json_object_keys(_col(c)).isNotNull()
+    with_corrupt = T.StructType([*schema.fields, T.StructField(CORRUPT_RECORD, T.StringType())])
+    parsed = F.from_json(_col(c), with_corrupt, {"columnNameOfCorruptRecord": CORRUPT_RECORD})
+    return F.when(parsed.isNotNull() & parsed[CORRUPT_RECORD].isNull(), parsed)
+
+
+def is_json_object(c: Column | str) -> Column:
+    """True when the text parses as one JSON object (``{}`` included)."""
+    return parse_json_object(c, T.StructType([])).isNotNull()

@@ -32,7 +32,9 @@ def normalize_daily_bars(vendor_daily: DataFrame, start: dt.date | str, end: dt.
     """Daily bars for ``start <= bar_ts < end``, one per (ticker, Date text).
 
     Keeps the row of the latest fetch; remaining ties keep the greatest close,
-    then the greatest volume (so exact repeats are one bar). NaN becomes NULL.
+    then the greatest volume (so exact repeats are one bar), then the greatest
+    open, high, low, dividends and splits, a value beating NULL, so that the
+    choice never depends on input order. NaN becomes NULL.
     """
     start_ts = F.to_timestamp_ntz(F.lit(str(start)))
     end_ts = F.to_timestamp_ntz(F.lit(str(end)))
@@ -45,7 +47,8 @@ def normalize_daily_bars(vendor_daily: DataFrame, start: dt.date | str, end: dt.
         "fetched_at",
     )
     fields = ["open", "high", "low", "close", "volume", "dividends", "stock_splits"]
-    pick = F.max_by(F.struct(*fields), F.struct("fetched_at", "close", "volume")).alias("_b")
+    order = F.struct("fetched_at", "close", "volume", "open", "high", "low", "dividends", "stock_splits")
+    pick = F.max_by(F.struct(*fields), order).alias("_b")
     return rows.groupBy("ticker", "date").agg(pick).select(
         "ticker", "date", *[F.col("_b")[c].alias(c) for c in fields]
     )

@@ -138,3 +138,153 @@ def band_breakouts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trend_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bars whose trend state differs from the previous bar's."""
     return market.trend_changes(indicator_rows(daily_bars(spark, tables_dir)))
+
+
+# Reference SQL (DuckDB dialect) over the landed tables, stating what the jobs
+# above return. Tests compare the jobs with it.
+
+DAILY_BARS_SQL = """
+daily_elements AS (
+    SELECT file_path, generate_subscripts(arr, 1) AS pos, unnest(arr) AS e
+    FROM (
+        SELECT file_path,
+               from_json(body, '[{"Ticker":"VARCHAR","Date":"VARCHAR","Open":"DOUBLE","High":"DOUBLE",
+                                  "Low":"DOUBLE","Close":"DOUBLE","Volume":"DOUBLE","Dividends":"DOUBLE",
+                                  "Stock Splits":"DOUBLE"}]') AS arr
+        FROM daily_files
+        WHERE json_valid(body) AND json_type(body) = 'ARRAY'
+    )
+),
+daily_decoded AS (
+    SELECT file_path, pos,
+           e."Ticker" AS ticker,
+           CASE WHEN regexp_full_match(e."Date", '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                THEN CAST(try_strptime(e."Date", '%Y-%m-%d') AS DATE) END AS date,
+           CASE WHEN NOT isnan(e."Open") THEN e."Open" END AS open,
+           CASE WHEN NOT isnan(e."High") THEN e."High" END AS high,
+           CASE WHEN NOT isnan(e."Low") THEN e."Low" END AS low,
+           CASE WHEN NOT isnan(e."Close") THEN e."Close" END AS close,
+           CASE WHEN NOT isnan(e."Volume") THEN CAST(trunc(e."Volume") AS BIGINT) END AS volume,
+           CASE WHEN NOT isnan(e."Dividends") THEN e."Dividends" END AS dividends,
+           CASE WHEN NOT isnan(e."Stock Splits") THEN e."Stock Splits" END AS stock_splits
+    FROM daily_elements
+),
+daily_bars AS (
+    SELECT ticker, date, open, high, low, close, volume, dividends, stock_splits
+    FROM (
+        SELECT *, row_number() OVER (PARTITION BY ticker, date ORDER BY file_path DESC, pos DESC) AS rn
+        FROM daily_decoded
+        WHERE ticker IS NOT NULL AND date IS NOT NULL
+    )
+    WHERE rn = 1
+)"""
+
+def indicator_sql(source: str, order: str, with_returns: bool = True) -> str:
+    """CTEs ``ind_1``, ``ind_2``, ``indicators`` computing the indicator set over ``source``.
+
+    ``order`` is the series order within a ticker (for example ``date`` or
+    ``date, time NULLS FIRST``).
+    """
+    w = f"PARTITION BY ticker ORDER BY {order}"
+    returns = "(close - prev_close) / nullif(prev_close, 0) * 100 AS daily_return," if with_returns else ""
+    return f"""
+ind_1 AS (
+    SELECT *,
+           lag(close) OVER ({w}) AS prev_close,
+           avg(close) OVER ({w} ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS BB_middle,
+           stddev_samp(close) OVER ({w} ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS BB_std,
+           avg(close) OVER ({w} ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS SMA_5,
+           avg(close) OVER ({w} ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS SMA_20,
+           close - lag(close, 5) OVER ({w}) AS Momentum
+    FROM {source}
+),
+ind_2 AS (
+    SELECT *,
+           {returns}
+           BB_middle + 2 * BB_std AS BB_upper,
+           BB_middle - 2 * BB_std AS BB_lower,
+           close - prev_close AS price_change,
+           CASE WHEN close - prev_close > 0 THEN close - prev_close ELSE 0 END AS gain,
+           CASE WHEN close - prev_close < 0 THEN prev_close - close ELSE 0 END AS loss
+    FROM ind_1
+),
+indicators AS (
+    SELECT *,
+           CASE WHEN avg_loss = 0 THEN NULL ELSE 100 - 100 / (1 + avg_gain / avg_loss) END AS RSI,
+           CASE WHEN SMA_5 IS NULL OR SMA_20 IS NULL THEN 'Sideways'
+                WHEN abs(SMA_5 - SMA_20) <= 1e-12 * greatest(abs(SMA_5), abs(SMA_20)) THEN 'Sideways'
+                WHEN SMA_5 > SMA_20 THEN 'Uptrend'
+                WHEN SMA_5 < SMA_20 THEN 'Downtrend'
+                ELSE 'Sideways' END AS Trend
+    FROM (
+        SELECT *,
+               avg(gain) OVER ({w} ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) AS avg_gain,
+               avg(loss) OVER ({w} ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) AS avg_loss
+        FROM ind_2
+    )
+)"""
+
+
+_WITH_INDICATORS = "WITH " + DAILY_BARS_SQL + "," + indicator_sql("daily_bars", "date")
+
+INDICATOR_TABLE_SQL = _WITH_INDICATORS + """
+SELECT ticker, date, prev_close, daily_return, BB_middle, BB_std, BB_upper, BB_lower, price_change,
+       gain, loss, avg_gain, avg_loss, RSI, SMA_5, SMA_20, Trend, Momentum
+FROM indicators"""
+
+DAILY_RETURNS_SQL = _WITH_INDICATORS + "\nSELECT ticker, date, close, prev_close, daily_return FROM indicators"
+BOLLINGER_BANDS_SQL = (
+    _WITH_INDICATORS + "\nSELECT ticker, date, close, BB_middle, BB_std, BB_upper, BB_lower FROM indicators"
+)
+GAIN_LOSS_SQL = _WITH_INDICATORS + "\nSELECT ticker, date, price_change, gain, loss FROM indicators"
+RSI_SQL = _WITH_INDICATORS + "\nSELECT ticker, date, avg_gain, avg_loss, RSI FROM indicators"
+MOVING_AVERAGES_SQL = _WITH_INDICATORS + "\nSELECT ticker, date, SMA_5, SMA_20 FROM indicators"
+TREND_SQL = _WITH_INDICATORS + "\nSELECT ticker, date, SMA_5, SMA_20, Trend FROM indicators"
+MOMENTUM_SQL = _WITH_INDICATORS + "\nSELECT ticker, date, close, Momentum FROM indicators"
+
+BASIC_STATS_SQL = "WITH " + DAILY_BARS_SQL + """
+SELECT ticker, avg(close) AS avg_close, max(high) AS highest_price, min(low) AS lowest_price,
+       avg(volume) AS avg_volume, CAST(sum(volume) AS BIGINT) AS total_volume
+FROM daily_bars GROUP BY ticker"""
+
+LATEST_BAR_SQL = "WITH " + DAILY_BARS_SQL + """
+SELECT ticker, date, open, high, low, close, volume, dividends, stock_splits
+FROM (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY date DESC) AS rn FROM daily_bars)
+WHERE rn = 1"""
+
+TICKER_SUMMARY_SQL = _WITH_INDICATORS + """
+SELECT s.ticker,
+       {'Average_close_price': s.avg_close, 'Highest_price': s.highest_price, 'Lowest_price': s.lowest_price,
+        'Average_trade_volume': s.avg_volume, 'Total_trade_volume': CAST(s.total_volume AS DOUBLE)} AS Basic_stats,
+       {'RSI': l.RSI, 'Bollinger_Middle': l.BB_middle, 'Bollinger_Upper': l.BB_upper,
+        'Bollinger_Lower': l.BB_lower, 'Trend': l.Trend, 'Momentum': l.Momentum} AS Technical_indicators
+FROM (SELECT ticker, avg(close) AS avg_close, max(high) AS highest_price, min(low) AS lowest_price,
+             avg(volume) AS avg_volume, sum(volume) AS total_volume
+      FROM daily_bars GROUP BY ticker) s
+JOIN (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY date DESC) AS rn FROM indicators)
+      WHERE rn = 1) l
+  ON s.ticker = l.ticker"""
+
+TREND_BREADTH_SQL = _WITH_INDICATORS + """
+SELECT date,
+       CAST(count(*) FILTER (WHERE Trend = 'Uptrend') AS BIGINT) AS uptrend,
+       CAST(count(*) FILTER (WHERE Trend = 'Downtrend') AS BIGINT) AS downtrend,
+       CAST(count(*) FILTER (WHERE Trend = 'Sideways') AS BIGINT) AS sideways,
+       CAST(count(*) AS BIGINT) AS tickers
+FROM indicators GROUP BY date"""
+
+TOP_DAILY_MOVERS_SQL = _WITH_INDICATORS + """
+SELECT date, CAST(rank AS INTEGER) AS rank, ticker, daily_return, close, prev_close
+FROM (SELECT *, row_number() OVER (PARTITION BY date ORDER BY daily_return DESC, ticker COLLATE "binary" ASC) AS rank
+      FROM indicators WHERE daily_return IS NOT NULL)
+WHERE rank <= 10"""
+
+BAND_BREAKOUTS_SQL = _WITH_INDICATORS + """
+SELECT ticker, date, CASE WHEN close > BB_upper THEN 'above' ELSE 'below' END AS side,
+       close, BB_middle, BB_upper, BB_lower
+FROM indicators WHERE close > BB_upper OR close < BB_lower"""
+
+TREND_CHANGES_SQL = _WITH_INDICATORS + """
+SELECT ticker, date, prev_trend, Trend, SMA_5, SMA_20
+FROM (SELECT *, lag(Trend) OVER (PARTITION BY ticker ORDER BY date) AS prev_trend FROM indicators)
+WHERE prev_trend IS NOT NULL AND prev_trend <> Trend"""

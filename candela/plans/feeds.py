@@ -38,3 +38,35 @@ def live_minute_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_block_scrape(spark: SparkSession, tables_dir: str, class_name: str = pages.DEFAULT_CLASS) -> DataFrame:
     """Text of every div with the given class on the fetched quote-board pages."""
     return pages.extract_div_blocks(read_table(spark, tables_dir, "web_pages"), class_name)
+
+
+# Reference SQL (DuckDB dialect) over the landed tables, stating what the jobs
+# above return. Tests compare the jobs with it.
+
+HISTORY_ARRAYS_SQL = """
+WITH shaped AS (
+    SELECT ticker, strftime(bar_ts, '%Y-%m-%d') AS date,
+           CASE WHEN NOT isnan(open) THEN open END AS open,
+           CASE WHEN NOT isnan(high) THEN high END AS high,
+           CASE WHEN NOT isnan(low) THEN low END AS low,
+           CASE WHEN NOT isnan(close) THEN close END AS close,
+           volume,
+           CASE WHEN NOT isnan(dividends) THEN dividends END AS dividends,
+           CASE WHEN NOT isnan(stock_splits) THEN stock_splits END AS stock_splits,
+           fetched_at
+    FROM vendor_daily
+    WHERE bar_ts >= TIMESTAMP '2023-12-20' AND bar_ts < TIMESTAMP '2024-12-25'
+),
+kept AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY ticker, date
+                                     ORDER BY fetched_at DESC, close DESC NULLS LAST, volume DESC NULLS LAST,
+                                              open DESC NULLS LAST, high DESC NULLS LAST, low DESC NULLS LAST,
+                                              dividends DESC NULLS LAST, stock_splits DESC NULLS LAST) AS rn
+        FROM shaped)
+    WHERE rn = 1
+)
+SELECT ticker,
+       list({'Ticker': ticker, 'Date': date, 'Open': open, 'High': high, 'Low': low, 'Close': close,
+             'Volume': volume, 'Dividends': dividends, 'Stock Splits': stock_splits} ORDER BY date) AS bars
+FROM kept GROUP BY ticker"""

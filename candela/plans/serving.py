@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from candela.config import new_work_dir
 from candela.operators import compaction, documents
 from candela.operators import indicators as ind
+from candela.plans.daily_history import indicator_sql
+from candela.plans.raw_zone import COMPACTED_ROWS_SQL
 from candela.schemas import DOCUMENT_COLUMNS, DOCUMENT_SCHEMA
 from candela.sinks.index import read_index, seed_index, upsert_documents
 from candela.sources.tables import read_table
@@ -43,3 +45,46 @@ def serving_index_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 def index_upsert_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each new document: insert or replace, and whether stored values change."""
     return documents.upsert_diff(_stored_documents(spark, tables_dir), _new_documents(spark, tables_dir))
+
+
+# Reference SQL (DuckDB dialect) over the landed tables, stating what the jobs
+# above return. Tests compare the jobs with it.
+
+NEW_DOCUMENTS_SQL = (
+    "WITH "
+    + COMPACTED_ROWS_SQL
+    + ",\nserving_series AS (SELECT * FROM compacted),"
+    + indicator_sql("serving_series", "date, time NULLS FIRST", with_returns=False)
+    + """,
+new_docs AS (
+    SELECT ticker || '_' || strftime(date, '%Y-%m-%d') AS ticker_date, ticker,
+           strftime(date, '%Y-%m-%d') AS date, open, high, low, close, volume, dividends, stock_splits,
+           BB_middle, BB_std, BB_upper, BB_lower, RSI, SMA_5, SMA_20, Trend, Momentum
+    FROM (SELECT *, row_number() OVER (PARTITION BY ticker, date ORDER BY time DESC NULLS LAST) AS rn
+          FROM indicators)
+    WHERE rn = 1
+)"""
+)
+
+SERVING_INDEX_SQL = NEW_DOCUMENTS_SQL + """
+SELECT * FROM new_docs
+UNION ALL
+SELECT ticker_date, ticker, date, open, high, low, close, volume, dividends, stock_splits,
+       BB_middle, BB_std, BB_upper, BB_lower, RSI, SMA_5, SMA_20, Trend, Momentum
+FROM index_docs WHERE ticker_date NOT IN (SELECT ticker_date FROM new_docs)"""
+
+INDEX_UPSERT_DIFF_SQL = NEW_DOCUMENTS_SQL + """
+SELECT n.ticker_date,
+       CASE WHEN s.ticker_date IS NULL THEN 'insert' ELSE 'replace' END AS action,
+       CASE WHEN s.ticker_date IS NULL THEN true
+            ELSE NOT (n.ticker IS NOT DISTINCT FROM s.ticker AND n.date IS NOT DISTINCT FROM s.date
+                      AND n.open IS NOT DISTINCT FROM s.open AND n.high IS NOT DISTINCT FROM s.high
+                      AND n.low IS NOT DISTINCT FROM s.low AND n.close IS NOT DISTINCT FROM s.close
+                      AND n.volume IS NOT DISTINCT FROM s.volume AND n.dividends IS NOT DISTINCT FROM s.dividends
+                      AND n.stock_splits IS NOT DISTINCT FROM s.stock_splits
+                      AND n.BB_middle IS NOT DISTINCT FROM s.BB_middle AND n.BB_std IS NOT DISTINCT FROM s.BB_std
+                      AND n.BB_upper IS NOT DISTINCT FROM s.BB_upper AND n.BB_lower IS NOT DISTINCT FROM s.BB_lower
+                      AND n.RSI IS NOT DISTINCT FROM s.RSI AND n.SMA_5 IS NOT DISTINCT FROM s.SMA_5
+                      AND n.SMA_20 IS NOT DISTINCT FROM s.SMA_20 AND n.Trend IS NOT DISTINCT FROM s.Trend
+                      AND n.Momentum IS NOT DISTINCT FROM s.Momentum) END AS changed
+FROM new_docs n LEFT JOIN index_docs s ON n.ticker_date = s.ticker_date"""
