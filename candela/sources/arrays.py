@@ -18,8 +18,7 @@ def read_array_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Whole files as rows ``(file_path, body)``; ``paths`` may hold globs."""
     paths = [paths] if isinstance(paths, str) else list(paths)
     return (
-        spark.read.option("wholetext", True)
-        .text(paths)
+        spark.read.text(paths, wholetext=True)
         .select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("body"))
     )
 
