@@ -27,8 +27,7 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Committed snapshot numbers under ``root``, ascending."""
+def _versions(spark: SparkSession, root: str, committed: bool) -> list[int]:
     fs, p = _fs(spark, root)
     if not fs.exists(p):
         return []
@@ -37,11 +36,16 @@ def committed_versions(spark: SparkSession, root: str) -> list[int]:
     for status in fs.listStatus(p):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(_PREFIX) and name[len(_PREFIX):].isdigit():
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            if not committed or fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
                 out.append(int(name[len(_PREFIX):]))
     return sorted(out)
 
 
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    """Committed snapshot numbers under ``root``, ascending."""
+    return _versions(spark, root, committed=True)
+
+
 def snapshot_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/{_PREFIX}{version:08d}"
 
@@ -55,8 +59,12 @@ def read_index(spark: SparkSession, root: str, schema: T.StructType) -> DataFram
 
 
 def write_snapshot(spark: SparkSession, root: str, documents: DataFrame) -> int:
-    """Write ``documents`` as the next snapshot; returns its number once committed."""
-    versions = committed_versions(spark, root)
+    """Write ``documents`` as the next snapshot; returns its number once committed.
+
+    The number follows every existing snapshot folder, committed or left over
+    by a failed write, so nothing is ever written over.
+    """
+    versions = _versions(spark, root, committed=False)
     version = (versions[-1] + 1) if versions else 1
     documents.write.mode("errorifexists").parquet(snapshot_path(root, version))
     return version
