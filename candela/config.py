@@ -38,3 +38,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write ``df`` once to the checkpoint folder and continue from the written copy.
+
+    Used before a computed DataFrame is read by several branches of one plan,
+    so that its computation (a deduplication, say) runs once, and so that the
+    lineage of a long job is cut at a reliable copy.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

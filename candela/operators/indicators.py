@@ -233,6 +233,10 @@ def add_indicators_chunked(
     more than one chunk of a ticker. Only ``close`` and the ordering columns of
     look-back bars are shuffled. ``extra(df, window)`` may add further window
     columns over the same chunk window (look-back bars precede a chunk's own).
+
+    ``bars`` is read twice (own rows and look-back), so it should be a stored
+    table or a materialized DataFrame (``candela.config.materialize``) rather
+    than an expensive computation.
     """
     k = params.lookback
     key, order = list(key), list(order)

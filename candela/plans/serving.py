@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candela.config import new_work_dir
+from candela.config import materialize, new_work_dir
 from candela.operators import compaction, documents
 from candela.operators import indicators as ind
 from candela.plans.daily_history import indicator_sql
@@ -31,7 +31,7 @@ def _stored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _new_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = read_table(spark, tables_dir, "raw_bars")
-    return documents_from_compacted(compaction.compacted_rows(raw))
+    return documents_from_compacted(materialize(compaction.compacted_rows(raw)))
 
 
 def serving_index_load(spark: SparkSession, tables_dir: str) -> DataFrame:
