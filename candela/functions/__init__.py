@@ -8,6 +8,7 @@ from candela.functions.columns import (
     parse_json_object,
     strict_iso_date,
     volume_to_long,
+    with_date_parts,
 )
 
 __all__ = [
@@ -18,4 +19,5 @@ __all__ = [
     "parse_json_object",
     "strict_iso_date",
     "volume_to_long",
+    "with_date_parts",
 ]

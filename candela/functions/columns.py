@@ -85,6 +85,11 @@ def parse_json_object(c: Column | str, schema: T.StructType) -> Column:
     return F.when(parsed.isNotNull() & parsed[CORRUPT_RECORD].isNull(), parsed)
 
 
+def with_date_parts(df, date_col: str = "date"):
+    """``df`` with zero-padded ``year``, ``month``, ``day`` columns from ``date_col``."""
+    return df.select("*", *date_parts(date_col))
+
+
 def is_json_object(c: Column | str) -> Column:
     """True when the text parses as one JSON object (``{}`` included)."""
     return parse_json_object(c, T.StructType([])).isNotNull()

@@ -20,7 +20,7 @@ DEFAULT_CLASS = "stock-class"
 BLOCK_SCHEMA = "page_id bigint, pos int, text string"
 
 
-def extract_div_blocks(pages: DataFrame, class_name: str = DEFAULT_CLASS) -> DataFrame:
+def extract_html_blocks(pages: DataFrame, class_name: str = DEFAULT_CLASS) -> DataFrame:
     """``page_id, pos, text`` for each matching div; ``pos`` is 1-based per page."""
 
     def blocks(batches):

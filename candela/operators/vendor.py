@@ -64,29 +64,52 @@ def bar_arrays(daily_bars: DataFrame) -> DataFrame:
     return daily_bars.groupBy("ticker").agg(F.sort_array(F.collect_list(element)).alias("bars"))
 
 
+def normalize_minute_bars(vendor_minute: DataFrame) -> DataFrame:
+    """Minute bars with ``date`` (yyyy-MM-dd) and ``time`` (HH:mm) text from exchange-local ``bar_ts``."""
+    return vendor_minute.select(
+        "ticker",
+        F.date_format("bar_ts", "yyyy-MM-dd").alias("date"),
+        F.date_format("bar_ts", "HH:mm").alias("time"),
+        *[nan_to_null(c).alias(c) for c in ["open", "high", "low", "close"]],
+        "volume",
+        "bar_ts",
+        "fetched_at",
+    )
+
+
+def current_price(minute_bars: DataFrame, poll: list[str] | None = None) -> DataFrame:
+    """Stamps each minute bar with the close of its poll's latest minute (``current_price``).
+
+    A poll is the rows sharing ``poll`` columns (default ticker and fetch
+    time); its latest minute is the greatest ``bar_ts``. A poll holds one
+    trading day at most, so the window never grows with a ticker's history.
+    """
+    w = Window.partitionBy(*(poll or ["ticker", "fetched_at"]))
+    latest_close = F.max_by(F.struct(F.col("close").alias("c")), F.col("bar_ts")).over(w)["c"]
+    return minute_bars.withColumn("current_price", latest_close)
+
+
 def poll_minute_messages(vendor_minute: DataFrame) -> DataFrame:
     """One bar message per polled minute row, stamped with its poll's current price.
 
     A poll is the rows sharing (ticker, fetched_at); its current price is the
-    close of its latest minute. A poll is one trading day at most, so the
-    window over a poll is small whatever the ticker.
+    close of its latest minute. The message key is the ticker.
     """
-    poll = Window.partitionBy("ticker", "fetched_at")
-    close = nan_to_null("close")
-    rows = vendor_minute.select(
+    bars = current_price(normalize_minute_bars(vendor_minute))
+    value = encode_bar_message(
+        *[F.col(c) for c in ["ticker", "time", "date", "open", "high", "low", "close", "volume", "current_price"]]
+    )
+    return bars.select(
         F.col("ticker").alias("msg_key"),
         "ticker",
-        F.date_format("bar_ts", "yyyy-MM-dd").alias("date"),
-        F.date_format("bar_ts", "HH:mm").alias("time"),
-        nan_to_null("open").alias("open"),
-        nan_to_null("high").alias("high"),
-        nan_to_null("low").alias("low"),
-        close.alias("close"),
+        "date",
+        "time",
+        "open",
+        "high",
+        "low",
+        "close",
         "volume",
-        F.max_by(F.struct(close.alias("c")), F.col("bar_ts")).over(poll)["c"].alias("current_price"),
+        "current_price",
         "fetched_at",
+        value.alias("value"),
     )
-    value = encode_bar_message(
-        *[F.col(c) for c in ["ticker", "time", "date", "open", "high", "low", "close", "volume", "current_price"]]
-    )
-    return rows.withColumn("value", value)

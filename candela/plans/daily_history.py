@@ -107,8 +107,8 @@ def analyse_tickers(bars: DataFrame, output_root: str) -> None:
     """
     rows = indicator_rows(bars).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        reports.write_summaries(summary.ticker_summary(rows), output_root)
-        reports.write_indicator_tables(rows.select(*INDICATOR_TABLE_COLUMNS), output_root)
+        reports.write_summary(summary.ticker_summary(rows), output_root)
+        reports.write_indicator_table(rows.select(*INDICATOR_TABLE_COLUMNS), output_root)
     finally:
         rows.unpersist()
 

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candela.config import new_work_dir
 from candela.operators import pages, vendor
+from candela.operators.decode import encode_messages
+from candela.plans.daily_history import daily_bars
 from candela.sinks.arrays import export_bar_arrays
 from candela.sinks.topics import publish_log
 from candela.sources.tables import read_table
@@ -37,7 +39,7 @@ def live_minute_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def page_block_scrape(spark: SparkSession, tables_dir: str, class_name: str = pages.DEFAULT_CLASS) -> DataFrame:
     """Text of every div with the given class on the fetched quote-board pages."""
-    return pages.extract_div_blocks(read_table(spark, tables_dir, "web_pages"), class_name)
+    return pages.extract_html_blocks(read_table(spark, tables_dir, "web_pages"), class_name)
 
 
 # Reference SQL (DuckDB dialect) over the landed tables, stating what the jobs
@@ -70,3 +72,15 @@ SELECT ticker,
        list({'Ticker': ticker, 'Date': date, 'Open': open, 'High': high, 'Low': low, 'Close': close,
              'Volume': volume, 'Dividends': dividends, 'Stock Splits': stock_splits} ORDER BY date) AS bars
 FROM kept GROUP BY ticker"""
+
+
+def daily_file_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay every landed daily-history file as bar messages keyed by ticker, and publish them.
+
+    The bars are those the batch analysis reads from the same files (one per
+    ticker and date), so replaying them into the bar topic lands the same
+    history in the raw zone.
+    """
+    msgs = encode_messages(daily_bars(spark, tables_dir))
+    publish_log(msgs, new_work_dir(spark, "bar-replay"))
+    return msgs

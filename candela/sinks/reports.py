@@ -44,7 +44,7 @@ def _write_by_ticker(df: DataFrame, path: str) -> None:
     )
 
 
-def write_summaries(summary: DataFrame, root: str) -> None:
+def write_summary(summary: DataFrame, root: str) -> None:
     """One ``Analysis`` record per ticker under ``root/analysis/ticker=...``."""
     record = summary.select(
         "ticker", F.struct("Basic_stats", "Technical_indicators").alias("Analysis")
@@ -52,7 +52,7 @@ def write_summaries(summary: DataFrame, root: str) -> None:
     _write_by_ticker(record, f"{root}/{SUMMARY_DIR}")
 
 
-def write_indicator_tables(table: DataFrame, root: str) -> None:
+def write_indicator_table(table: DataFrame, root: str) -> None:
     """Each ticker's indicator rows under ``root/analysis_table/ticker=...``, ordered by date."""
     _write_by_ticker(table.sortWithinPartitions("ticker", "date"), f"{root}/{TABLE_DIR}")
 

@@ -31,7 +31,7 @@ def test_div_blocks_nested_entities_and_script_text():
 def test_page_blocks_match_a_regular_expression_on_simple_pages(spark):
     # On these pages an ad block holds no nested div, so a pattern finds its end.
     folder = data_dir("sf0.01")
-    got = pages.extract_div_blocks(spark.read.parquet(f"{folder}/web_pages.parquet"), "ad").collect()
+    got = pages.extract_html_blocks(spark.read.parquet(f"{folder}/web_pages.parquet"), "ad").collect()
     want = []
     for row in spark.read.parquet(f"{folder}/web_pages.parquet").collect():
         if row.html is None:
@@ -125,3 +125,20 @@ def test_documents_take_each_days_last_bar(spark):
     for chunk in (None, F.col("date")):
         got = {r.ticker_date: r.close for r in documents.serving_documents(df, chunk=chunk).collect()}
         assert got == {"A_2024-01-01": 12.0, "A_2024-01-02": 22.0, "A_2024-01-03": 99.0}
+
+
+def test_replayed_daily_files_decode_back_to_the_same_bars(spark):
+    from candela.operators.decode import decode_bars
+    from candela.plans import daily_history
+
+    folder = data_dir("odd")
+    msgs = feeds.daily_file_replay(spark, folder)
+    log = msgs.select(
+        F.monotonically_increasing_id().alias("msg_id"), F.lit(0).alias("msg_partition"),
+        F.lit(0).cast("bigint").alias("msg_offset"), F.localtimestamp().alias("msg_ts"),
+        F.col("key").alias("msg_key"), F.col("value").alias("payload"))
+    back = decode_bars(log).select("ticker", "date", "open", "high", "low", "close", "volume", "dividends",
+                                   "stock_splits")
+    bars = daily_history.daily_bars(spark, folder)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, bars.collect()), key=str)
+    assert all(r.key == json.loads(r.value)["Ticker"] for r in msgs.collect())

@@ -152,7 +152,7 @@ def test_range_expansion(spark):
          (3, dt.date(2024, 1, 1), None), (4, None, dt.date(2024, 1, 1)), (5, dt.date(2024, 3, 1), dt.date(2024, 3, 1))],
         "range_id bigint, start_date date, end_date date",
     )
-    out = commands.range_commands(ranges).collect()
+    out = commands.compaction_commands(ranges).collect()
     by_range = {}
     for x in out:
         by_range.setdefault(x.range_id, []).append(x)
