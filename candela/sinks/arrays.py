@@ -2,14 +2,15 @@
 
 Spark names its own part files, so the per-ticker files are written by the
 executors themselves: rows are hash-partitioned by ticker and each task writes
-the files of its tickers through the Hadoop-compatible ``pyarrow`` filesystem
-of the target URI. A retried task rewrites whole files, so the export is
-idempotent. The layout is the one ``candela.sources.arrays`` reads back.
+the files of its tickers through the ``pyarrow`` filesystem of the target URI,
+each under a temporary name that is then renamed into place. A retried task
+rewrites whole files, so the export is idempotent. The layout is the one ``candela.sources.arrays`` reads back.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -43,8 +44,12 @@ def export_bar_arrays(arrays: DataFrame, folder: str, indent: bool = True) -> Da
                 path = f"{base}/{ticker}_stock_data.json"
                 # Re-indented so that each element sits on its own lines.
                 text = json.dumps(json.loads(body), indent=4) if indent else body
-                with filesystem.open_output_stream(path) as out:
+                # Written under a name of this attempt, then renamed, so a
+                # retried or speculative task never leaves a half-written file.
+                partial = f"{base}/.{ticker}_stock_data.json.{uuid.uuid4().hex}"
+                with filesystem.open_output_stream(partial) as out:
                     out.write(text.encode("utf-8"))
+                filesystem.move(partial, path)
                 tickers.append(ticker)
                 paths.append(path)
                 counts.append(n)
