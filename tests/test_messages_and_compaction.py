@@ -3,7 +3,6 @@
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
 
 from candela.operators import commands, compaction, decode
 from candela.sinks.compacted import write_compacted_days
