@@ -54,6 +54,38 @@ def normalize_daily_bars(vendor_daily: DataFrame, start: dt.date | str, end: dt.
     )
 
 
+def fetch_reconciliation(vendor_daily: DataFrame) -> DataFrame:
+    """Daily bars fetched more than once, and how the vendor restated them.
+
+    Per (ticker, Date): ``fetches`` (distinct fetch times), ``first_fetched_at``
+    and ``last_fetched_at``, ``first_close`` and ``last_close`` (the close the
+    earliest and the latest fetch gave; within one fetch a close beats NULL and
+    the greatest close wins), ``close_change`` (last minus first) and
+    ``restated`` (the two closes differ, NULL equal only to NULL). One
+    aggregate with a map-side step, however often a bar was fetched.
+    """
+    rows = vendor_daily.select(
+        "ticker",
+        F.to_date("bar_ts").alias("date"),
+        nan_to_null("close").alias("close"),
+        "fetched_at",
+    )
+    first_order = F.struct("fetched_at", F.col("close").isNull(), -F.col("close"))
+    last_order = F.struct("fetched_at", "close")
+    agg = rows.groupBy("ticker", "date").agg(
+        F.count_distinct("fetched_at").alias("fetches"),
+        F.min("fetched_at").alias("first_fetched_at"),
+        F.max("fetched_at").alias("last_fetched_at"),
+        F.min_by(F.struct("close"), first_order)["close"].alias("first_close"),
+        F.max_by(F.struct("close"), last_order)["close"].alias("last_close"),
+    )
+    return (
+        agg.where(F.col("fetches") >= 2)
+        .withColumn("close_change", F.col("last_close") - F.col("first_close"))
+        .withColumn("restated", ~F.col("first_close").eqNullSafe(F.col("last_close")))
+    )
+
+
 def bar_arrays(daily_bars: DataFrame) -> DataFrame:
     """One row per ticker: ``bars``, its daily bars ordered by Date with vendor field names.
 

@@ -30,6 +30,11 @@ def history_download_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return arrays
 
 
+def vendor_fetch_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily bars the vendor returned in several fetches, and how their close was restated."""
+    return vendor.fetch_reconciliation(read_table(spark, tables_dir, "vendor_daily"))
+
+
 def live_minute_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Turn polled minute history into bar messages and publish them to a bar log."""
     msgs = vendor.poll_minute_messages(read_table(spark, tables_dir, "vendor_minute"))
@@ -84,3 +89,24 @@ def daily_file_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     msgs = encode_messages(daily_bars(spark, tables_dir))
     publish_log(msgs, new_work_dir(spark, "bar-replay"))
     return msgs
+
+FETCH_RECONCILIATION_SQL = """
+WITH shaped AS (
+    SELECT ticker, CAST(bar_ts AS DATE) AS date, CASE WHEN NOT isnan(close) THEN close END AS close, fetched_at
+    FROM vendor_daily
+),
+ranked AS (
+    SELECT *,
+           row_number() OVER (PARTITION BY ticker, date ORDER BY fetched_at, close DESC NULLS LAST) AS first_rn,
+           row_number() OVER (PARTITION BY ticker, date ORDER BY fetched_at DESC, close DESC NULLS LAST) AS last_rn
+    FROM shaped
+),
+agg AS (
+    SELECT ticker, date, CAST(count(DISTINCT fetched_at) AS BIGINT) AS fetches,
+           min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at,
+           max(CASE WHEN first_rn = 1 THEN close END) AS first_close,
+           max(CASE WHEN last_rn = 1 THEN close END) AS last_close
+    FROM ranked GROUP BY ticker, date
+)
+SELECT *, last_close - first_close AS close_change, first_close IS DISTINCT FROM last_close AS restated
+FROM agg WHERE fetches >= 2"""
