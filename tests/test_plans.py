@@ -1,6 +1,7 @@
 """Physical plans: windows partition by ticker, day reads prune partitions, Python only where needed."""
 
 import datetime as dt
+import re
 
 from candela.operators.decode import decode_bars
 from candela.plans import daily_history, raw_zone, serving
@@ -50,3 +51,23 @@ def test_daily_bar_scan_reads_only_needed_columns(spark):
     assert "ReadSchema: struct<file_path:string,body:string>" in text
     raw = plan(raw_zone.minute_coverage(spark, data_dir("sf0.01")))
     assert "open:" not in raw.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_a_hot_ticker_is_spread_over_its_days(spark):
+    # Made-up minute bars: one ticker holds most rows, spread over many days.
+    import random
+
+    from pyspark.sql import functions as F
+
+    from candela.operators import indicators as ind
+
+    rng = random.Random(5)
+    rows = [("HOT", dt.date(2024, 1, 1) + dt.timedelta(days=d), f"09:{m:02d}", 10 + rng.random())
+            for d in range(40) for m in range(30)]
+    rows += [("COLD", dt.date(2024, 1, 1), f"09:{m:02d}", 5.0) for m in range(30)]
+    df = spark.createDataFrame(rows, "ticker string, date date, time string, close double")
+    out = ind.add_indicators_chunked(df, F.col("date"), ["ticker"], ["date", "time"])
+    text = plan(out)
+    # The indicator windows shuffle on (ticker, day), not on ticker alone.
+    assert re.search(r"hashpartitioning\(ticker#\d+, _target#\d+", text)
+    assert out.count() == len(rows)
