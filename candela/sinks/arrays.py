@@ -58,4 +58,7 @@ def export_bar_arrays(arrays: DataFrame, folder: str, indent: bool = True) -> Da
                 names=["ticker", "path", "bars"],
             )
 
-    return rows.repartition("ticker").mapInArrow(write, WRITE_STATUS_SCHEMA)
+    # A fixed partition count spreads the files over tasks; the adaptive planner
+    # would otherwise merge the small rows of many tickers into one task.
+    n = int(arrays.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(n, "ticker").mapInArrow(write, WRITE_STATUS_SCHEMA)

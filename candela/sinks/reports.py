@@ -33,8 +33,11 @@ ANALYSIS_RECORD_SCHEMA = T.StructType(
 
 
 def _write_by_ticker(df: DataFrame, path: str) -> None:
+    # An explicit partition count keeps the adaptive planner from merging the
+    # (small) rows of many tickers into one task that writes every file.
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        df.repartition("ticker")
+        df.repartition(n, "ticker")
         .sortWithinPartitions("ticker")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
