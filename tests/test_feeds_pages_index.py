@@ -142,3 +142,19 @@ def test_replayed_daily_files_decode_back_to_the_same_bars(spark):
     bars = daily_history.daily_bars(spark, folder)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, bars.collect()), key=str)
     assert all(r.key == json.loads(r.value)["Ticker"] for r in msgs.collect())
+
+
+def test_compacted_zone_reads_the_plain_day_folder_layout(spark, tmp_path):
+    from candela.sources.zones import read_compacted
+
+    root = tmp_path / "done"
+    day = root / "2024" / "08" / "19"
+    day.mkdir(parents=True)
+    (day / "part-0.json").write_text(
+        '{"ticker":"AAA","date":"2024-08-19","close":10.5,"volume":3.0,"msg_id":7}\n'
+        '{"ticker":"BBB","date":"2024-08-19","time":"09:30","close":1.5}\n'
+    )
+    rows = {r.ticker: r for r in read_compacted(spark, str(root), layout="plain").collect()}
+    assert rows["AAA"].close == 10.5 and rows["AAA"].time is None and rows["AAA"].msg_id == 7
+    assert (rows["BBB"].year, rows["BBB"].month, rows["BBB"].day) == ("2024", "08", "19")
+    assert read_compacted(spark, str(tmp_path / "missing")).count() == 0
