@@ -41,9 +41,11 @@ def test_reading_one_day_prunes_partitions(spark, tmp_path):
     root = str(tmp_path / "raw")
     spark.createDataFrame(rows, RAW_ZONE_SCHEMA).write.partitionBy("year", "month", "day").parquet(root)
     df = read_day(spark, root, dt.date(2024, 8, 20))
-    text = df._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [" in text and "isnotnull(day" in text
+    scan = df._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert "concat_ws(-, year" in scan.metadata().get("PartitionFilters").get()
     assert [r.msg_id for r in df.collect()] == [2]
+    # Only the matching folder's file is read.
+    assert scan.metrics().apply("numFiles").value() == 1
 
 
 def test_daily_bar_scan_reads_only_needed_columns(spark):
