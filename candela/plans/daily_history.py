@@ -251,7 +251,8 @@ SELECT ticker, date, open, high, low, close, volume, dividends, stock_splits
 FROM (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY date DESC) AS rn FROM daily_bars)
 WHERE rn = 1"""
 
-TICKER_SUMMARY_SQL = _WITH_INDICATORS + """
+# The summary over CTEs ``daily_bars`` and ``indicators``.
+SUMMARY_SELECT_SQL = """
 SELECT s.ticker,
        {'Average_close_price': s.avg_close, 'Highest_price': s.highest_price, 'Lowest_price': s.lowest_price,
         'Average_trade_volume': s.avg_volume, 'Total_trade_volume': CAST(s.total_volume AS DOUBLE)} AS Basic_stats,
@@ -264,6 +265,14 @@ JOIN (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY d
       WHERE rn = 1) l
   ON s.ticker = l.ticker"""
 
+# The indicator table's columns over a CTE ``indicators``.
+INDICATOR_SELECT_SQL = """
+SELECT ticker, date, prev_close, daily_return, BB_middle, BB_std, BB_upper, BB_lower, price_change,
+       gain, loss, avg_gain, avg_loss, RSI, SMA_5, SMA_20, Trend, Momentum
+FROM indicators"""
+
+TICKER_SUMMARY_SQL = _WITH_INDICATORS + SUMMARY_SELECT_SQL
+
 TREND_BREADTH_SQL = _WITH_INDICATORS + """
 SELECT date,
        CAST(count(*) FILTER (WHERE Trend = 'Uptrend') AS BIGINT) AS uptrend,

@@ -9,29 +9,17 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = [
-    "bar_messages",
-    "raw_bars",
-    "command_messages",
-    "vendor_daily",
-    "vendor_minute",
-    "daily_files",
-    "date_ranges",
-    "web_pages",
-    "index_docs",
-]
-
-
 def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
 def run_sql(sql: str, folder: str) -> pd.DataFrame:
+    """Run DuckDB SQL with every Parquet table of ``folder`` registered as a view under its name."""
     con = duckdb.connect()
-    for t in TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for name in sorted(os.listdir(folder)):
+        if name.endswith(".parquet"):
+            path = os.path.join(folder, name)
+            con.execute(f"CREATE VIEW {name[: -len('.parquet')]} AS SELECT * FROM read_parquet('{path}')")
     return con.execute(sql).df()
 
 
