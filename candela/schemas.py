@@ -9,23 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-# Wire field name -> canonical column name, in the order the vendor sends them.
-BAR_WIRE_FIELDS = [
-    ("Ticker", "ticker"),
-    ("Date", "date"),
-    ("Time", "time"),
-    ("Open", "open"),
-    ("High", "high"),
-    ("Low", "low"),
-    ("Close", "close"),
-    ("Volume", "volume"),
-    ("Dividends", "dividends"),
-    ("Stock Splits", "stock_splits"),
-    ("Current Price", "current_price"),
-]
-
-PRICE_COLUMNS = ["open", "high", "low", "close"]
-
 # A bar message as sent. Volume is read as text so that both ``123`` and
 # ``123.0`` become the long 123 (see functions.columns.volume_to_long).
 BAR_WIRE_SCHEMA = T.StructType(
@@ -60,42 +43,10 @@ DAILY_ARRAY_ELEMENT_SCHEMA = T.StructType(
 )
 DAILY_ARRAY_SCHEMA = T.ArrayType(DAILY_ARRAY_ELEMENT_SCHEMA)
 
-# The element type of an exported daily-history array (typed volume).
-EXPORT_BAR_SCHEMA = T.StructType(
-    [
-        T.StructField("Ticker", T.StringType()),
-        T.StructField("Date", T.StringType()),
-        T.StructField("Open", T.DoubleType()),
-        T.StructField("High", T.DoubleType()),
-        T.StructField("Low", T.DoubleType()),
-        T.StructField("Close", T.DoubleType()),
-        T.StructField("Volume", T.LongType()),
-        T.StructField("Dividends", T.DoubleType()),
-        T.StructField("Stock Splits", T.DoubleType()),
-    ]
-)
-
 COMMAND_WIRE_SCHEMA = T.StructType(
     [T.StructField("command", T.StringType()), T.StructField("date", T.StringType())]
 )
 
-# A message log row, whether it comes from Kafka or from a landed log table.
-MESSAGE_COLUMNS = ["msg_id", "msg_partition", "msg_offset", "msg_ts", "msg_key", "payload"]
-
-DAILY_BAR_SCHEMA = T.StructType(
-    [
-        T.StructField("ticker", T.StringType()),
-        T.StructField("date", T.DateType()),
-        T.StructField("open", T.DoubleType()),
-        T.StructField("high", T.DoubleType()),
-        T.StructField("low", T.DoubleType()),
-        T.StructField("close", T.DoubleType()),
-        T.StructField("volume", T.LongType()),
-        T.StructField("dividends", T.DoubleType()),
-        T.StructField("stock_splits", T.DoubleType()),
-    ]
-)
-
 # The raw zone: one row per received bar message, partitioned by day strings.
 RAW_ZONE_SCHEMA = T.StructType(
     [
