@@ -3,6 +3,8 @@
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
 
 from candela.operators import commands, compaction, decode
 from candela.sinks.compacted import write_compacted_days
@@ -158,3 +160,25 @@ def test_range_expansion(spark):
     assert len(by_range[1]) == 62 and set(by_range) == {1, 5}
     assert json.loads(by_range[5][0].value) == {"command": "merge", "date": "2024-03-01"}
     assert by_range[5][0].command == "merge"
+
+
+def test_refresh_from_a_stored_zone_prunes_and_equals_a_full_recompute(spark, tmp_path):
+    from candela.operators import indicators as ind
+    from candela.plans import raw_zone
+
+    rows = []
+    for i in range(60):
+        day = dt.date(2024, 1, 1) + dt.timedelta(days=i)
+        rows.append(r(i + 1, i, "AAA", day.isoformat(), None, 10.0 + (i * 7) % 5))
+    raw = raw_rows(spark, rows)
+    root = str(tmp_path / "zone")
+    write_compacted_days(compaction.compacted_rows(raw), root)
+    from_date = dt.date(2024, 2, 15)
+    got = raw_zone.refresh_zone_indicators(spark, root, from_date)
+    full = ind.add_indicators(compaction.compacted_rows(raw).select("ticker", "date", "close"), with_returns=False)
+    want = {x.date: x for x in full.where(F.col("date") >= F.lit(from_date)).collect()}
+    out = got.collect()
+    assert len(out) == len(want) == 15  # 15 to 29 February
+    for x in out:
+        for c in ind.SERVING_INDICATOR_COLUMNS:
+            assert x[c] == want[x.date][c] or abs(x[c] - want[x.date][c]) < 1e-9
