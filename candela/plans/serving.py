@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candela.config import materialize, new_work_dir
@@ -12,6 +14,7 @@ from candela.plans.daily_history import indicator_sql
 from candela.plans.raw_zone import COMPACTED_ROWS_SQL
 from candela.schemas import DOCUMENT_COLUMNS, DOCUMENT_SCHEMA
 from candela.sinks.index import read_index, seed_index, upsert_documents
+from candela.sinks.keyed import upsert_partitions
 from candela.sources.tables import read_table
 
 
@@ -25,6 +28,38 @@ def load_index(spark: SparkSession, compacted: DataFrame, index_root: str) -> in
     return upsert_documents(spark, index_root, documents_from_compacted(compacted))
 
 
+def recent_documents(
+    compacted: DataFrame, from_date: dt.date, params: ind.IndicatorParams = ind.DEFAULT_PARAMS
+) -> DataFrame:
+    """Documents for days from ``from_date`` on, equal to those of a full recompute.
+
+    Each ticker's series gets only its last ``params.lookback`` bars before
+    ``from_date`` as look-back (a window group limit, so earlier history
+    contributes that many rows per ticker and task to the shuffle).
+    """
+    start = F.lit(from_date).cast("date")
+    recent = compacted.where(F.col("date") >= start)
+    newest_first = Window.partitionBy("ticker").orderBy(
+        F.col("date").desc(), F.col("time").desc_nulls_last()
+    )
+    back = (
+        compacted.where(F.col("date") < start)
+        .withColumn("_r", F.row_number().over(newest_first))
+        .where(F.col("_r") <= params.lookback)
+        .drop("_r")
+    )
+    docs = documents.serving_documents(recent.unionByName(back), params)
+    return docs.where(F.col("date") >= F.lit(from_date.isoformat()))
+
+
+def load_recent_days(spark: SparkSession, compacted: DataFrame, index_root: str, from_date: dt.date) -> None:
+    """Upsert the documents of days from ``from_date`` on into a day-partitioned index.
+
+    Only the index partitions of those days are read and rewritten.
+    """
+    upsert_partitions(spark, index_root, recent_documents(compacted, from_date), ["ticker_date"], ["date"])
+
+
 def _stored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "index_docs").select(*DOCUMENT_COLUMNS)
 

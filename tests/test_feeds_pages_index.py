@@ -158,3 +158,24 @@ def test_compacted_zone_reads_the_plain_day_folder_layout(spark, tmp_path):
     assert rows["AAA"].close == 10.5 and rows["AAA"].time is None and rows["AAA"].msg_id == 7
     assert (rows["BBB"].year, rows["BBB"].month, rows["BBB"].day) == ("2024", "08", "19")
     assert read_compacted(spark, str(tmp_path / "missing")).count() == 0
+
+
+def test_recent_day_documents_equal_a_full_recompute(spark, tmp_path):
+    from candela.operators import compaction
+    from candela.plans import serving
+    from candela.sinks.keyed import read_keyed
+
+    folder = data_dir("sf0.01")
+    compacted = compaction.compacted_rows(spark.read.parquet(f"{folder}/raw_bars.parquet"))
+    start = dt.date(2024, 9, 1)
+    full = {r.ticker_date: r for r in serving.documents_from_compacted(compacted).collect() if r.date >= "2024-09-01"}
+    root = str(tmp_path / "index")
+    serving.load_recent_days(spark, compacted, root, start)
+    serving.load_recent_days(spark, compacted, root, start)
+    got = read_keyed(spark, root, DOCUMENT_SCHEMA).collect()
+    assert len(got) == len(full) > 0
+    for r in got:
+        ref = full[r.ticker_date]
+        for c in DOCUMENT_SCHEMA.fieldNames():
+            a, b = r[c], ref[c]
+            assert a == b or (isinstance(a, float) and abs(a - b) <= 1e-9 * max(1.0, abs(b))), (c, r, ref)
