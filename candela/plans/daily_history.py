@@ -9,7 +9,7 @@ window task holds at most a few thousand rows however many raw rows there were.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from candela.config import new_work_dir
 from candela.operators import indicators as ind
@@ -30,9 +30,19 @@ def _daily_window():
     return ind.series_window(["ticker"], ["date"])
 
 
-def indicator_rows(bars: DataFrame, params: ind.IndicatorParams = ind.DEFAULT_PARAMS) -> DataFrame:
-    """Bars plus the full indicator set (one row per bar)."""
-    return ind.add_indicators(bars, ["ticker"], ["date"], params)
+def indicator_rows(
+    bars: DataFrame, params: ind.IndicatorParams = ind.DEFAULT_PARAMS, chunk: Column | None = None
+) -> DataFrame:
+    """Bars plus the full indicator set (one row per bar).
+
+    A daily series has one row per trading day, so by default each ticker is
+    one window partition. For decades of history, pass ``chunk`` (for example
+    ``F.year("date")``) to evaluate chunks with look-back instead; the values
+    are the same.
+    """
+    if chunk is None:
+        return ind.add_indicators(bars, ["ticker"], ["date"], params)
+    return ind.add_indicators_chunked(bars, chunk, ["ticker"], ["date"], params)
 
 
 def indicator_table(spark: SparkSession, tables_dir: str) -> DataFrame:

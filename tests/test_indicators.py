@@ -132,3 +132,17 @@ def test_chunked_evaluation_equals_whole_series(spark, chunk):
         for c in ind.INDICATOR_COLUMNS:
             x, y = r[c], ref[c]
             assert (x == y) if isinstance(x, str) or x is None else approx(x, y), (c, r, ref)
+
+
+def test_daily_rows_by_year_chunks_equal_whole_series(spark):
+    from candela.plans.daily_history import indicator_rows
+
+    closes = [float(20 + (i * 13) % 9) for i in range(500)]
+    df = series(spark, closes).withColumn("high", F.col("close")).withColumn("low", F.col("close"))
+    whole = {r["date"]: r for r in indicator_rows(df).collect()}
+    chunked = indicator_rows(df, chunk=F.year("date")).collect()
+    assert len(chunked) == len(whole) == 500
+    for r in chunked:
+        for c in ind.INDICATOR_COLUMNS:
+            x, y = r[c], whole[r["date"]][c]
+            assert (x == y) if isinstance(x, str) or x is None else approx(x, y)
