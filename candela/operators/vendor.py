@@ -121,6 +121,43 @@ def current_price(minute_bars: DataFrame, poll: list[str] | None = None) -> Data
     return minute_bars.withColumn("current_price", latest_close)
 
 
+def poll_lag(vendor_minute: DataFrame) -> DataFrame:
+    """Per poll: how far its latest minute lags the poll time, and whether that minute changed later.
+
+    A poll is the rows sharing (ticker, fetched_at). ``minutes`` counts its
+    distinct minutes, ``last_minute`` is its greatest ``bar_ts`` and
+    ``lag_seconds`` the poll time minus that minute's start. A poll's last
+    minute is still forming: ``revised_later`` says whether the next poll that
+    returned the same minute gave it another close (NULL when none did). A
+    minute repeated within one poll counts with its greatest close. Windows
+    run per polled minute, small whatever the ticker.
+    """
+    per_poll = vendor_minute.groupBy("ticker", "bar_ts", "fetched_at").agg(
+        F.max(nan_to_null("close")).alias("close")
+    )
+    same_minute = Window.partitionBy("ticker", "bar_ts").orderBy("fetched_at")
+    later = per_poll.withColumn("_next_fetch", F.lead("fetched_at").over(same_minute)).withColumn(
+        "_next_close", F.lead("close").over(same_minute)
+    )
+    last = F.max_by(F.struct("bar_ts", "close", "_next_fetch", "_next_close"), F.col("bar_ts"))
+    polls = later.groupBy("ticker", "fetched_at").agg(
+        F.count(F.lit(1)).alias("minutes"), last.alias("_last")
+    )
+    revised = F.when(
+        F.col("_last._next_fetch").isNotNull(),
+        ~F.col("_last.close").eqNullSafe(F.col("_last._next_close")),
+    )
+    lag = F.timestamp_diff("MICROSECOND", F.col("_last.bar_ts"), F.col("fetched_at")).cast("double") / F.lit(1e6)
+    return polls.select(
+        "ticker",
+        "fetched_at",
+        "minutes",
+        F.col("_last.bar_ts").alias("last_minute"),
+        lag.alias("lag_seconds"),
+        revised.alias("revised_later"),
+    )
+
+
 def poll_minute_messages(vendor_minute: DataFrame) -> DataFrame:
     """One bar message per polled minute row, stamped with its poll's current price.
 

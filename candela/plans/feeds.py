@@ -35,6 +35,11 @@ def vendor_fetch_reconciliation(spark: SparkSession, tables_dir: str) -> DataFra
     return vendor.fetch_reconciliation(read_table(spark, tables_dir, "vendor_daily"))
 
 
+def poll_lag_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per poll of the minute feed: lag of its latest minute and whether that minute was revised later."""
+    return vendor.poll_lag(read_table(spark, tables_dir, "vendor_minute"))
+
+
 def live_minute_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Turn polled minute history into bar messages and publish them to a bar log."""
     msgs = vendor.poll_minute_messages(read_table(spark, tables_dir, "vendor_minute"))
@@ -110,3 +115,20 @@ agg AS (
 )
 SELECT *, last_close - first_close AS close_change, first_close IS DISTINCT FROM last_close AS restated
 FROM agg WHERE fetches >= 2"""
+
+POLL_LAG_SQL = """
+WITH per_poll AS (
+    SELECT ticker, bar_ts, fetched_at, max(CASE WHEN NOT isnan(close) THEN close END) AS close
+    FROM vendor_minute GROUP BY ticker, bar_ts, fetched_at
+),
+later AS (
+    SELECT *, lead(fetched_at) OVER (PARTITION BY ticker, bar_ts ORDER BY fetched_at) AS next_fetch,
+              lead(close) OVER (PARTITION BY ticker, bar_ts ORDER BY fetched_at) AS next_close,
+              row_number() OVER (PARTITION BY ticker, fetched_at ORDER BY bar_ts DESC) AS rn,
+              count(*) OVER (PARTITION BY ticker, fetched_at) AS minutes
+    FROM per_poll
+)
+SELECT ticker, fetched_at, CAST(minutes AS BIGINT) AS minutes, bar_ts AS last_minute,
+       CAST(epoch_us(fetched_at) - epoch_us(bar_ts) AS DOUBLE) / 1e6 AS lag_seconds,
+       CASE WHEN next_fetch IS NOT NULL THEN close IS DISTINCT FROM next_close END AS revised_later
+FROM later WHERE rn = 1"""

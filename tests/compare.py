@@ -75,8 +75,14 @@ def assert_matches(spark_df, sql: str, folder: str, key: list[str], tol: float =
     assert list(spark_df.columns) == list(want_pdf.columns), (spark_df.columns, list(want_pdf.columns))
     assert len(got) == len(want), (len(got), len(want))
 
+    def text(v):
+        # Dates may arrive as midnight timestamps from pandas: order them by their day.
+        if isinstance(v, dt.datetime) and v.time() == dt.time(0):
+            return v.date().isoformat()
+        return v.isoformat() if isinstance(v, dt.date) else str(v)
+
     def sort_key(r):
-        return tuple((r[k] is not None, str(r[k])[:10] if isinstance(r[k], dt.date) else str(r[k])) for k in key)
+        return tuple((r[k] is not None, text(r[k])) for k in key)
 
     got.sort(key=sort_key)
     want.sort(key=sort_key)
