@@ -52,6 +52,11 @@ def recent_documents(
     return docs.where(F.col("date") >= F.lit(from_date.isoformat()))
 
 
+def seed_partitioned_index(spark: SparkSession, index_root: str, documents: DataFrame) -> None:
+    """Start a day-partitioned index (for ``load_recent_days``) from existing documents."""
+    upsert_partitions(spark, index_root, documents.select(*DOCUMENT_COLUMNS), ["ticker_date"], ["date"])
+
+
 def load_recent_days(spark: SparkSession, compacted: DataFrame, index_root: str, from_date: dt.date) -> None:
     """Upsert the documents of days from ``from_date`` on into a day-partitioned index.
 
