@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from candela.config import materialize, new_work_dir
 from candela.operators import compaction, documents
@@ -14,7 +15,7 @@ from candela.plans.daily_history import indicator_sql
 from candela.plans.raw_zone import COMPACTED_ROWS_SQL
 from candela.schemas import DOCUMENT_COLUMNS, DOCUMENT_SCHEMA
 from candela.sinks.index import read_index, seed_index, upsert_documents
-from candela.sinks.keyed import upsert_partitions
+from candela.sinks.keyed import read_keyed, upsert_partitions
 from candela.sources.tables import read_table
 
 
@@ -52,17 +53,33 @@ def recent_documents(
     return docs.where(F.col("date") >= F.lit(from_date.isoformat()))
 
 
+# A month of documents is one row per ticker and trading day of that month:
+# small enough to rewrite whole, coarse enough to keep files few.
+INDEX_PARTITION = "month"
+
+
+def _with_month(documents: DataFrame) -> DataFrame:
+    return documents.select(*DOCUMENT_COLUMNS).withColumn(INDEX_PARTITION, F.substring("date", 1, 7))
+
+
 def seed_partitioned_index(spark: SparkSession, index_root: str, documents: DataFrame) -> None:
-    """Start a day-partitioned index (for ``load_recent_days``) from existing documents."""
-    upsert_partitions(spark, index_root, documents.select(*DOCUMENT_COLUMNS), ["ticker_date"], ["date"])
+    """Start a month-partitioned index (for ``load_recent_days``) from existing documents."""
+    upsert_partitions(spark, index_root, _with_month(documents), ["ticker_date"], [INDEX_PARTITION])
+
+
+def read_partitioned_index(spark: SparkSession, index_root: str) -> DataFrame:
+    """The documents of a month-partitioned index."""
+    schema = T.StructType([*DOCUMENT_SCHEMA.fields, T.StructField(INDEX_PARTITION, T.StringType())])
+    return read_keyed(spark, index_root, schema).select(*DOCUMENT_COLUMNS)
 
 
 def load_recent_days(spark: SparkSession, compacted: DataFrame, index_root: str, from_date: dt.date) -> None:
-    """Upsert the documents of days from ``from_date`` on into a day-partitioned index.
+    """Upsert the documents of days from ``from_date`` on into a month-partitioned index.
 
-    Only the index partitions of those days are read and rewritten.
+    Only the index partitions (months) of those days are read and rewritten.
     """
-    upsert_partitions(spark, index_root, recent_documents(compacted, from_date), ["ticker_date"], ["date"])
+    docs = _with_month(recent_documents(compacted, from_date))
+    upsert_partitions(spark, index_root, docs, ["ticker_date"], [INDEX_PARTITION])
 
 
 def _stored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

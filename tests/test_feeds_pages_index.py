@@ -163,7 +163,6 @@ def test_compacted_zone_reads_the_plain_day_folder_layout(spark, tmp_path):
 def test_recent_day_documents_equal_a_full_recompute(spark, tmp_path):
     from candela.operators import compaction
     from candela.plans import serving
-    from candela.sinks.keyed import read_keyed
 
     folder = data_dir("sf0.01")
     compacted = compaction.compacted_rows(spark.read.parquet(f"{folder}/raw_bars.parquet"))
@@ -172,7 +171,7 @@ def test_recent_day_documents_equal_a_full_recompute(spark, tmp_path):
     root = str(tmp_path / "index")
     serving.load_recent_days(spark, compacted, root, start)
     serving.load_recent_days(spark, compacted, root, start)
-    got = read_keyed(spark, root, DOCUMENT_SCHEMA).collect()
+    got = serving.read_partitioned_index(spark, root).collect()
     assert len(got) == len(full) > 0
     for r in got:
         ref = full[r.ticker_date]
