@@ -14,6 +14,7 @@ def test_every_table_job_is_runnable_by_name():
                      "history_download_export", "page_block_scrape", "vendor_fetch_reconciliation"]:
         assert expected in names
     assert "analyse_tickers" not in names
+    assert "bar_stream" not in names
 
 
 def test_cli_writes_a_result(tmp_path):
