@@ -49,3 +49,16 @@ def materialize(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's shuffle partition count, used as the task count of partitioned writes.
+
+    Falls back to the context's default parallelism when the setting is not a
+    plain number.
+    """
+    value = spark.conf.get("spark.sql.shuffle.partitions", None)
+    try:
+        return max(1, int(value))
+    except (TypeError, ValueError):
+        return max(1, spark.sparkContext.defaultParallelism)

@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candela.config import shuffle_partitions
+
 WRITE_STATUS_SCHEMA = "ticker string, path string, bars int"
 
 
@@ -60,5 +62,5 @@ def export_bar_arrays(arrays: DataFrame, folder: str, indent: bool = True) -> Da
 
     # A fixed partition count spreads the files over tasks; the adaptive planner
     # would otherwise merge the small rows of many tickers into one task.
-    n = int(arrays.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = shuffle_partitions(arrays.sparkSession)
     return rows.repartition(n, "ticker").mapInArrow(write, WRITE_STATUS_SCHEMA)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from candela.config import shuffle_partitions
 from candela.schemas import BASIC_STATS_TYPE, TECHNICAL_INDICATORS_TYPE
 
 SUMMARY_DIR = "analysis"
@@ -35,7 +36,7 @@ ANALYSIS_RECORD_SCHEMA = T.StructType(
 def _write_by_ticker(df: DataFrame, path: str) -> None:
     # An explicit partition count keeps the adaptive planner from merging the
     # (small) rows of many tickers into one task that writes every file.
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = shuffle_partitions(df.sparkSession)
     (
         df.repartition(n, "ticker")
         .sortWithinPartitions("ticker")
