@@ -62,3 +62,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
         return max(1, int(value))
     except (TypeError, ValueError):
         return max(1, spark.sparkContext.defaultParallelism)
+
+
+def hadoop_path(spark: SparkSession, path: str):
+    """``(FileSystem, Path)`` of ``path`` through the session's Hadoop configuration.
+
+    Works for every storage the cluster reads (HDFS, S3, local files ...).
+    """
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its storage."""
+    fs, p = hadoop_path(spark, path)
+    return bool(fs.exists(p))

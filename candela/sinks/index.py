@@ -16,19 +16,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from candela.config import hadoop_path
 from candela.operators.documents import upsert
 
 _PREFIX = "v="
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
 def _versions(spark: SparkSession, root: str, committed: bool) -> list[int]:
-    fs, p = _fs(spark, root)
+    fs, p = hadoop_path(spark, root)
     if not fs.exists(p):
         return []
     jvm = spark.sparkContext._jvm
