@@ -117,7 +117,10 @@ def bollinger_bands(df: DataFrame, w: WindowSpec, p: IndicatorParams = DEFAULT_P
     width = F.lit(float(p.bb_width))
     return (
         df.withColumn("BB_middle", F.avg("close").over(frame))
-        .withColumn("BB_std", F.stddev_samp("close").over(frame))
+        # NULL under two closes whatever the session's legacy statistics setting.
+        .withColumn(
+            "BB_std", F.when(F.count("close").over(frame) >= 2, F.stddev_samp("close").over(frame))
+        )
         .withColumn("BB_upper", F.col("BB_middle") + F.col("BB_std") * width)
         .withColumn("BB_lower", F.col("BB_middle") - F.col("BB_std") * width)
     )
