@@ -28,10 +28,22 @@ def nan_to_null(c: Column | str) -> Column:
     return F.when(~F.isnan(c), c)
 
 
+def _named_day(text: Column, pattern: str, fmt: str) -> Column:
+    # Parsed, then checked against the text's own numbers, so that a lenient
+    # parser policy cannot roll 2024-02-30 over into March.
+    parts = r"^([0-9]{4})[-/]([0-9]{1,2})[-/]([0-9]{1,2})$"
+    d = F.try_to_date(text, fmt)
+    same = (
+        (F.year(d) == F.regexp_extract(text, parts, 1).try_cast("int"))
+        & (F.month(d) == F.regexp_extract(text, parts, 2).try_cast("int"))
+        & (F.dayofmonth(d) == F.regexp_extract(text, parts, 3).try_cast("int"))
+    )
+    return F.when(text.rlike(pattern) & same, d)
+
+
 def strict_iso_date(c: Column | str) -> Column:
     """The date named by text that is exactly ``yyyy-MM-dd`` and a real day, else NULL."""
-    c = _col(c)
-    return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
+    return _named_day(_col(c), ISO_DATE_PATTERN, "yyyy-MM-dd")
 
 
 def command_day(c: Column | str) -> Column:
@@ -41,10 +53,7 @@ def command_day(c: Column | str) -> Column:
     ``2024-02-30``, padded or mixed-separator text names none.
     """
     c = _col(c)
-    return (
-        F.when(c.rlike(DASH_DAY_PATTERN), F.try_to_date(c, "yyyy-M-d"))
-        .when(c.rlike(SLASH_DAY_PATTERN), F.try_to_date(c, "yyyy/M/d"))
-    )
+    return F.coalesce(_named_day(c, DASH_DAY_PATTERN, "yyyy-M-d"), _named_day(c, SLASH_DAY_PATTERN, "yyyy/M/d"))
 
 
 def volume_to_long(c: Column | str) -> Column:

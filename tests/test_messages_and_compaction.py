@@ -182,3 +182,18 @@ def test_refresh_from_a_stored_zone_prunes_and_equals_a_full_recompute(spark, tm
     for x in out:
         for c in ind.SERVING_INDICATOR_COLUMNS:
             assert x[c] == want[x.date][c] or abs(x[c] - want[x.date][c]) < 1e-9
+
+
+def test_dates_stay_strict_under_a_lenient_parser_policy(spark):
+    from candela.functions.columns import command_day, strict_iso_date
+
+    key = "spark.sql.legacy.timeParserPolicy"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "LEGACY")
+    try:
+        df = spark.createDataFrame([("2024-02-30",), ("2024-02-29",), ("2023-02-29",), ("2024-2-9",), ("2024/13/01",)], "t string")
+        got = [(r.iso, r.cmd) for r in df.select(strict_iso_date("t").alias("iso"), command_day("t").alias("cmd")).collect()]
+    finally:
+        spark.conf.set(key, before)
+    assert got == [(None, None), (dt.date(2024, 2, 29), dt.date(2024, 2, 29)), (None, None),
+                   (None, dt.date(2024, 2, 9)), (None, None)]
