@@ -9,6 +9,8 @@ again by its next command (``late_bar_recompaction`` finds such days).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,11 +28,22 @@ def start_consumers(
     checkpoint_root: str,
     trigger: dict | None = None,
     files_per_day: int = 1,
+    on_compacted: Callable[[list], None] | None = None,
 ) -> tuple[StreamingQuery, StreamingQuery]:
-    """Start the ingest and compaction queries; returns (ingest, compaction)."""
+    """Start the ingest and compaction queries; returns (ingest, compaction).
+
+    ``on_compacted(days)`` runs after each compaction batch (for example to
+    refresh the serving documents of those days).
+    """
     root = checkpoint_root.rstrip("/")
     ingest = start_bar_ingest(bars, raw_root, f"{root}/ingest", trigger, query_name=None)
     compaction = start_command_compaction(
-        commands, lambda: read_raw_zone(spark, raw_root), compacted_root, f"{root}/compaction", trigger, files_per_day
+        commands,
+        lambda: read_raw_zone(spark, raw_root),
+        compacted_root,
+        f"{root}/compaction",
+        trigger,
+        files_per_day,
+        on_compacted=on_compacted,
     )
     return ingest, compaction
