@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candela.config import new_work_dir
+from candela.config import materialize, new_work_dir
 from candela.operators import pages, vendor
 from candela.operators.decode import encode_messages
 from candela.plans.daily_history import daily_bars
@@ -25,7 +25,7 @@ def history_arrays(vendor_daily: DataFrame, start: dt.date = FETCH_START, end: d
 
 def history_download_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shape landed vendor history into bar arrays and export one array file per ticker."""
-    arrays = history_arrays(read_table(spark, tables_dir, "vendor_daily"))
+    arrays = materialize(history_arrays(read_table(spark, tables_dir, "vendor_daily")))
     export_bar_arrays(arrays, new_work_dir(spark, "daily-history")).count()
     return arrays
 
@@ -42,7 +42,7 @@ def poll_lag_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def live_minute_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Turn polled minute history into bar messages and publish them to a bar log."""
-    msgs = vendor.poll_minute_messages(read_table(spark, tables_dir, "vendor_minute"))
+    msgs = materialize(vendor.poll_minute_messages(read_table(spark, tables_dir, "vendor_minute")))
     publish_log(msgs.selectExpr("msg_key AS key", "value"), new_work_dir(spark, "bar-topic"))
     return msgs
 
@@ -91,7 +91,7 @@ def daily_file_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     ticker and date), so replaying them into the bar topic lands the same
     history in the raw zone.
     """
-    msgs = encode_messages(daily_bars(spark, tables_dir))
+    msgs = materialize(encode_messages(daily_bars(spark, tables_dir)))
     publish_log(msgs, new_work_dir(spark, "bar-replay"))
     return msgs
 
