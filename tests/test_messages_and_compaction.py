@@ -197,3 +197,14 @@ def test_dates_stay_strict_under_a_lenient_parser_policy(spark):
         spark.conf.set(key, before)
     assert got == [(None, None), (dt.date(2024, 2, 29), dt.date(2024, 2, 29)), (None, None),
                    (None, dt.date(2024, 2, 9)), (None, None)]
+
+
+def test_a_large_day_can_be_spread_over_several_files(spark, tmp_path):
+    rows = [r(i + 1, i, f"T{i % 40}", "2024-08-19", f"09:{i % 60:02d}", float(i)) for i in range(400)]
+    compacted = compaction.compacted_rows(raw_rows(spark, rows))
+    root = str(tmp_path / "compacted")
+    write_compacted_days(compacted, root, files_per_day=3)
+    files = list((tmp_path / "compacted").rglob("*.json"))
+    assert 1 < len(files) <= 3
+    back = sorted((x.ticker, x.time, x.close) for x in read_compacted(spark, root).collect())
+    assert back == sorted((x.ticker, x.time, x.close) for x in compacted.collect())
