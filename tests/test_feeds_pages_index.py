@@ -178,3 +178,32 @@ def test_recent_day_documents_equal_a_full_recompute(spark, tmp_path):
         for c in DOCUMENT_SCHEMA.fieldNames():
             a, b = r[c], ref[c]
             assert a == b or (isinstance(a, float) and abs(a - b) <= 1e-9 * max(1.0, abs(b))), (c, r, ref)
+
+
+def test_reports_are_written_per_ticker_and_rewrites_leave_others(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from candela.plans import daily_history
+    from candela.sinks.reports import read_indicator_tables, read_summaries
+
+    folder = data_dir("sf0.01")
+    bars = daily_history.daily_bars(spark, folder)
+    root = str(tmp_path / "reports")
+    daily_history.analyse_tickers(bars, root)
+    tickers = sorted(r.ticker for r in bars.select("ticker").distinct().collect())
+    assert sorted(p.name for p in (tmp_path / "reports" / "analysis_table").iterdir() if p.name.startswith("ticker=")) == [
+        f"ticker={t}" for t in tickers
+    ]
+    # NULL fields are left out of the JSON lines.
+    first = next((tmp_path / "reports" / "analysis_table" / f"ticker={tickers[0]}").glob("*.json")).read_text()
+    assert '"RSI"' not in first.splitlines()[0] and "null" not in first
+    table = daily_history.indicator_table(spark, folder)
+    schema = T.StructType([f for f in table.schema.fields if f.name != "ticker"] + [T.StructField("ticker", T.StringType())])
+    back = read_indicator_tables(spark, root, schema).select(*table.columns)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, table.collect()), key=str)
+    # Rewriting one ticker leaves the other ticker's files in place.
+    other = tmp_path / "reports" / "analysis" / f"ticker={tickers[1]}"
+    before = sorted(p.name for p in other.iterdir())
+    daily_history.analyse_tickers(bars.where(bars.ticker == tickers[0]), root)
+    assert sorted(p.name for p in other.iterdir()) == before
+    assert read_summaries(spark, root).count() == len(tickers)
