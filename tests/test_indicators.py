@@ -146,3 +146,16 @@ def test_daily_rows_by_year_chunks_equal_whole_series(spark):
         for c in ind.INDICATOR_COLUMNS:
             x, y = r[c], whole[r["date"]][c]
             assert (x == y) if isinstance(x, str) or x is None else approx(x, y)
+
+
+def test_window_lengths_are_parameters(spark):
+    p = ind.IndicatorParams(bb_window=3, bb_width=1.0, rsi_periods=2, sma_short=2, sma_long=3, momentum_lag=1)
+    assert p.lookback == 2
+    rows = ind.add_indicators(series(spark, [1, 2, 4, 8]), params=p).orderBy("date").collect()
+    last = rows[-1]
+    assert approx(last["BB_middle"], (2 + 4 + 8) / 3) and approx(last["SMA_5"], 6) and approx(last["SMA_20"], 14 / 3)
+    assert approx(last["BB_upper"], 14 / 3 + 3.0550504633)
+    assert approx(last["avg_gain"], 3) and last["RSI"] is None
+    assert approx(last["Momentum"], 4)
+    chunked = ind.add_indicators_chunked(series(spark, [1, 2, 4, 8]), F.col("date"), params=p).orderBy("date").collect()
+    assert [r["BB_middle"] for r in chunked] == [r["BB_middle"] for r in rows]
