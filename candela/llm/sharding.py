@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from candela.llm.common import staged
 
 #: Rows per range that one window partition orders, on average.
-RANGE_ROWS = 20_000
+RANGE_ROWS = 2_000
 
 
 def _position(rows: DataFrame, groups: list[str], spread: Column, order: list[str], ranges: int, out: str) -> DataFrame:

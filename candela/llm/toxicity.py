@@ -30,9 +30,9 @@ from candela.llm.shingles import mix, word_keys
 SLOTS = 1 << 18
 #: Numbers of one table that travel as a row.
 CHUNK = 1 << 13
-DISCOUNT = 0.75
+DISCOUNT, CHANCE = 0.75, 6.0
 #: Words of the stretch that is scored on its own.
-STRETCH = 25
+STRETCH = 12
 #: Labelled texts per class, at most, on which the curve is fitted.
 CURVE_ROWS = 10_000
 
@@ -59,12 +59,12 @@ def _after(words: np.ndarray) -> np.ndarray:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Tables by class (rows 0 and 1) of words' contexts, of pairs, and of pairs by their first word."""
-    counts = np.zeros((2, 3, SLOTS), np.int64)
+    """Tables by class (0 ordinary, 1 toxic) of words' contexts and of pairs."""
+    counts = np.zeros((2, 2, SLOTS), np.int64)
     for block in text_blocks(batches):
         for toxic, words in zip(block.column("toxic").to_pylist(), _words(block.column("text").to_pylist()), strict=True):
             pairs, at = np.unique(mix(_after(words)) + words, return_index=True)
-            for k, keys in enumerate((words[at], pairs, _after(words)[at])):
+            for k, keys in enumerate((words[at], pairs)):
                 np.add.at(counts[toxic, k], _slot(mix(keys)), 1)
     flat = counts.reshape(-1, CHUNK)
     used = np.flatnonzero(flat.any(axis=1))
@@ -78,29 +78,35 @@ def _add(table: pa.Table) -> pa.Table:
     return pa.table({"chunk": table.column("chunk")[:1], "counts": pa.array([total.tobytes()], pa.binary())})
 
 
+def _discounted(counts: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    """What a class's ``counts`` say relative to what backing off makes expected.
+
+    The difference is discounted by DISCOUNT and CHANCE times its standard deviation;
+    with nothing left of it, the expected value stands and the ratio is 1.
+    """
+    apart = counts - expected
+    apart = np.sign(apart) * np.maximum(np.abs(apart) - DISCOUNT - CHANCE * np.sqrt(expected), 0)
+    return (expected + apart + 1e-3) / (expected + 1e-3)
+
+
 class ToxicityModel:
     """Log-likelihood differences per word, ready to look up."""
 
     def __init__(self, counts: np.ndarray):
         contexts = counts[:, 0].astype(np.float64)
-        shared = (contexts.sum(axis=0) + 1) / (contexts.sum() + SLOTS)
-        total = np.maximum(contexts.sum(axis=1, keepdims=True), 1)
-        kinds = (contexts > 0).sum(axis=1, keepdims=True)
-        known = np.maximum(contexts - DISCOUNT, 0) / total
-        left = np.where(contexts.sum(axis=1, keepdims=True) > 0, DISCOUNT * kinds / total, 1.0)
-        self.word = (known + left * shared).astype(np.float32)
-        self.pairs, self.firsts = counts[:, 1].astype(np.float32), counts[:, 2].astype(np.float32)
+        self.size = np.maximum(contexts.sum(axis=1, keepdims=True), 1)
+        self.word = _discounted(contexts, self.size * contexts.sum(axis=0) / self.size.sum()).astype(np.float32)
+        self.pairs = counts[:, 1].astype(np.float32)
         self.curve = np.array([0.0, 1.0, 0.0])
 
     def features(self, words: np.ndarray) -> tuple[float, float]:
         """Mean difference over all words, and over the stretch where it is largest."""
         if not len(words):
             return 0.0, 0.0
-        word, pair = _slot(mix(words)), _slot(mix(mix(_after(words)) + words))
-        first = _slot(mix(_after(words)))
-        held = self.firsts[:, first]
-        seen = np.minimum(self.pairs[:, pair], held) * (1 - DISCOUNT)
-        p = np.where(held > 0, seen / np.maximum(held, 1) + DISCOUNT * self.word[:, word], self.word[:, word])
+        word, pairs = self.word[:, _slot(mix(words))], self.pairs[:, _slot(mix(mix(_after(words)) + words))]
+        # A pair is expected in each class as often as its second word makes likely.
+        share = self.size * word
+        p = word * _discounted(pairs, pairs.sum(axis=0) * share / share.sum(axis=0))
         sums = np.concatenate([[0.0], np.cumsum(np.log(p[1]) - np.log(p[0]))])
         n = min(STRETCH, len(words))
         return sums[-1] / len(words), float((sums[n:] - sums[:-n]).max()) / STRETCH
@@ -147,10 +153,10 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, counted: Column) -> Toxic
     texts = rows_with(docs.select("doc_id", "text"), "doc_id", labels).join(labels, "doc_id")
     texts = texts.select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
     sums = texts.where(counted).select("toxic", "text").mapInArrow(_count, "chunk int, counts binary")
-    counts = np.zeros((2 * 3 * SLOTS // CHUNK, CHUNK), np.int64)
+    counts = np.zeros((2 * 2 * SLOTS // CHUNK, CHUNK), np.int64)
     for row in sums.groupBy("chunk").applyInArrow(_add, "chunk int, counts binary").toLocalIterator():
         counts[row.chunk] = np.frombuffer(row.counts, np.int64)
-    model = ToxicityModel(counts.reshape(2, 3, SLOTS))
+    model = ToxicityModel(counts.reshape(2, 2, SLOTS))
 
     order = F.xxhash64("doc_id")
     some = texts.where(~counted).mapInArrow(
