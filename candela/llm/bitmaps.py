@@ -33,17 +33,18 @@ def flagged(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bitmap[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
 
 
-def rows_with(docs: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``column`` may be among the values of the same column in ``wanted``.
+def may_be_in(wanted: DataFrame, column: str) -> Column:
+    """Whether a row's ``column`` may be among the values of the same column in ``wanted``; never wrongly false.
 
-    Goes before a join in which few of very many large rows take part, so that
-    the others aren't shuffled. Only the column's hash passes through Python.
+    Goes before a join in which few of very many or very large rows take part,
+    so that the others aren't shuffled. Only the column's hash passes through
+    Python.
     """
     key: Column = F.xxhash64(column)
-    bitmap = docs.sparkSession.sparkContext.broadcast(key_bitmap(wanted.select(key.alias("key"))))
+    bitmap = wanted.sparkSession.sparkContext.broadcast(key_bitmap(wanted.select(key.alias("key"))))
 
     @F.pandas_udf("boolean")
     def among(keys: pd.Series) -> pd.Series:
         return pd.Series(flagged(bitmap.value, keys.to_numpy(np.int64).view(np.uint64)))
 
-    return docs.where(among(key))
+    return among(key)

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candela.llm.bitmaps import rows_with
+from candela.llm.bitmaps import may_be_in
 from candela.llm.common import restored, text_blocks
 from candela.llm.shingles import mix, word_keys
 
@@ -150,7 +150,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, counted: Column) -> Toxic
     """
     spark = docs.sparkSession
     labels = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    texts = rows_with(docs.select("doc_id", "text"), "doc_id", labels).join(labels, "doc_id")
+    texts = docs.select("doc_id", "text").where(may_be_in(labels, "doc_id")).join(labels, "doc_id")
     texts = texts.select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
     sums = texts.where(counted).select("toxic", "text").mapInArrow(_count, "chunk int, counts binary")
     counts = np.zeros((2 * 2 * SLOTS // CHUNK, CHUNK), np.int64)
