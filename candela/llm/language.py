@@ -77,11 +77,16 @@ class LanguageModel:
 
 
 def train_language_model(texts: DataFrame, languages: tuple[str, ...]) -> LanguageModel:
-    """A model from up to ``MODEL_TEXTS`` rows of ``texts(text, lang)`` per language, drawn by hash."""
-    samples = {}
-    for k in languages:
-        some = texts.where((F.col("lang") == k) & (F.octet_length("text") > 0)).select("text", F.xxhash64("text").alias("h"))
-        samples[k] = [r.text for r in some.orderBy("h").limit(MODEL_TEXTS).collect()] or [""]
+    """A model from about ``MODEL_TEXTS`` rows of ``texts(text, lang)`` per language, drawn by hash."""
+    texts = texts.where(F.col("lang").isin(*languages) & (F.octet_length("text") > 0)).select("lang", "text")
+    samples = {k: [""] for k in languages}
+    held = {r.lang: r["count"] for r in texts.groupBy("lang").count().collect()}
+    # The share of a language's rows to take, in millionths of the hash range.
+    taken = F.lit(0)
+    for k, n in held.items():
+        taken = F.when(F.col("lang") == k, -(-1_000_000 * MODEL_TEXTS // n)).otherwise(taken)
+    for r in texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < taken).toLocalIterator():
+        samples[r.lang].append(r.text)
     return LanguageModel(samples)
 
 

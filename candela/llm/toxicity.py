@@ -18,9 +18,8 @@ import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candela.llm.bitmaps import may_be_in
@@ -34,7 +33,8 @@ DISCOUNT, CHANCE = 0.75, 6.0
 #: Words of the stretch that is scored on its own.
 STRETCH = 12
 #: Labelled texts per class, at most, on which the curve is fitted.
-CURVE_ROWS = 10_000
+CURVE_ROWS = 6_000
+CURVE_PARTS = 20
 
 _SEPARATOR = np.zeros(256, dtype=bool)
 _SEPARATOR[: ord("0")] = _SEPARATOR[ord(":") : ord("A")] = _SEPARATOR[ord("[") : ord("a")] = True
@@ -141,6 +141,11 @@ def _scored(held, with_features: bool) -> Callable[[Iterator[pa.RecordBatch]], I
     return run
 
 
+def _labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Texts with their labels; those without one aren't shuffled."""
+    return docs.select("doc_id", "text").where(may_be_in(labels, "doc_id")).join(labels, "doc_id")
+
+
 def train_toxicity(docs: DataFrame, labels: DataFrame, counted: Column) -> ToxicityModel:
     """A model from the rows of ``docs(doc_id, text)`` that ``labels(doc_id, toxic)`` marks 0 or 1.
 
@@ -150,22 +155,24 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, counted: Column) -> Toxic
     """
     spark = docs.sparkSession
     labels = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    texts = docs.select("doc_id", "text").where(may_be_in(labels, "doc_id")).join(labels, "doc_id")
-    texts = texts.select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
-    sums = texts.where(counted).select("toxic", "text").mapInArrow(_count, "chunk int, counts binary")
+    labels = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    texts = _labelled(docs, labels.where(counted)).select("toxic", "text")
+    sums = texts.mapInArrow(_count, "chunk int, counts binary")
     counts = np.zeros((2 * 2 * SLOTS // CHUNK, CHUNK), np.int64)
     for row in sums.groupBy("chunk").applyInArrow(_add, "chunk int, counts binary").toLocalIterator():
         counts[row.chunk] = np.frombuffer(row.counts, np.int64)
     model = ToxicityModel(counts.reshape(2, 2, SLOTS))
 
-    order = F.xxhash64("doc_id")
-    some = texts.where(~counted).mapInArrow(
+    order = Window.partitionBy("toxic", "part").orderBy(F.xxhash64("doc_id"))
+    part = F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.lit(CURVE_PARTS))
+    some = labels.where(~counted).withColumn("part", part).withColumn("n", F.row_number().over(order))
+    some = _labelled(docs, some.where(F.col("n") <= CURVE_ROWS // CURVE_PARTS).select("doc_id", "toxic"))
+    some = some.select("doc_id", "toxic", "text").mapInArrow(
         _scored(spark.sparkContext.broadcast(vars(model)), True), "doc_id long, toxic int, mean double, peak double"
     )
-    rows = [some.where(F.col("toxic") == k).orderBy(order).limit(CURVE_ROWS).toPandas() for k in (0, 1)]
-    if len(rows[0]) and len(rows[1]):
-        both = pd.concat(rows)
-        model.fit(both[["mean", "peak"]].to_numpy(), both["toxic"].to_numpy())
+    rows = some.toPandas()
+    if rows["toxic"].nunique() == 2:
+        model.fit(rows[["mean", "peak"]].to_numpy(), rows["toxic"].to_numpy())
     else:
         model.curve = np.zeros(3)
     return model
