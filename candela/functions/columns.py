@@ -79,19 +79,42 @@ def date_parts(date_col: Column | str) -> list[Column]:
     ]
 
 
-CORRUPT_RECORD = "_corrupt_record"
+def _whole_json(c: Column | str, kind: T.DataType) -> Column:
+    """``(value, end)`` of a text read as one JSON value of ``kind``; ``end`` is 1 when nothing follows the value."""
+    wrapped = F.concat(F.lit('{"value":'), _col(c), F.lit(',"end":1}'))
+    return F.from_json(wrapped, T.StructType([T.StructField("value", kind), T.StructField("end", T.IntegerType())]))
 
 
 def parse_json_object(c: Column | str, schema: T.StructType) -> Column:
     """Text parsed as one JSON object with ``schema``; NULL when it is not one.
 
-    NULL, empty, truncated or plain text, a JSON ``null``, numbers, strings and
-    arrays give NULL; ``{}`` gives a struct of NULLs. NaN and Infinity are
+    NULL, empty, truncated or plain text, a JSON ``null``, numbers, strings,
+    arrays and an object followed by anything else give NULL; ``{}`` gives a
+    struct of NULLs. Every field is read as text and then converted, so a field
+    of the wrong type is NULL and leaves the others alone. NaN and Infinity are
     accepted as numbers. Unknown fields are ignored, missing ones are NULL.
     """
-    with_corrupt = T.StructType([*schema.fields, T.StructField(CORRUPT_RECORD, T.StringType())])
-    parsed = F.from_json(_col(c), with_corrupt, {"columnNameOfCorruptRecord": CORRUPT_RECORD})
-    return F.when(parsed.isNotNull() & parsed[CORRUPT_RECORD].isNull(), parsed)
+    texts = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields] or [T.StructField("_", T.StringType())])
+
+    def converted(field: T.StructField, text: Column) -> Column:
+        if isinstance(field.dataType, T.StringType):
+            return text.alias(field.name)
+        return F.btrim(text, F.lit('"')).try_cast(field.dataType).alias(field.name)
+
+    def checked(r: Column) -> Column:
+        fields = [converted(f, r["value"][f.name]) for f in schema.fields] or [r["value"]["_"].alias("_")]
+        return F.when((r["end"] == 1) & r["value"].isNotNull(), F.struct(*fields))
+
+    # The array binds the parsed value once for all fields.
+    return F.get(F.transform(F.array(_whole_json(c, texts)), checked), F.lit(0))
+
+
+def json_array_elements(c: Column | str) -> Column:
+    """The elements, as JSON text, of a text that is one JSON array; NULL for any other text."""
+    whole = F.transform(
+        F.array(_whole_json(c, T.ArrayType(T.StringType()))), lambda r: F.when(r["end"] == 1, r["value"])
+    )
+    return F.get(whole, F.lit(0))
 
 
 def with_date_parts(df, date_col: str = "date"):

@@ -42,6 +42,13 @@ class _DivBlocks(HTMLParser):
             self.handle_starttag(tag, attrs)
             self.handle_endtag(tag)
 
+    def parse_marked_section(self, i, report=1):
+        # A declaration such as <![foo]> is no markup; browsers skip it like a comment.
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.parse_bogus_comment(i, 0)
+
     def handle_endtag(self, tag):
         if tag != "div" or not self.divs:
             return

@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import json
 import uuid
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candela.config import shuffle_partitions
+from candela.config import hadoop_path, shuffle_partitions
 
 WRITE_STATUS_SCHEMA = "ticker string, path string, bars int"
 
@@ -27,7 +28,9 @@ def export_bar_arrays(arrays: DataFrame, folder: str, indent: bool = True) -> Da
     Returns a lazy DataFrame of ``(ticker, path, bars)`` write results; the
     files are written when it is evaluated (for example by ``count()``).
     """
-    root = folder.rstrip("/")
+    # A folder without a scheme lies on the session's default file system, not on an executor's disk.
+    filesystem, resolved = hadoop_path(arrays.sparkSession, folder)
+    root = filesystem.makeQualified(resolved).toString().rstrip("/")
     rows = arrays.select("ticker", F.to_json("bars").alias("body"), F.size("bars").alias("n"))
 
     def write(batches):
@@ -43,12 +46,13 @@ def export_bar_arrays(arrays: DataFrame, folder: str, indent: bool = True) -> Da
             for ticker, body, n in zip(
                 batch.column("ticker").to_pylist(), batch.column("body").to_pylist(), batch.column("n").to_pylist()
             ):
-                path = f"{base}/{ticker}_stock_data.json"
+                name = quote(ticker, safe=" ^=&")  # a slash would name a folder
+                path = f"{base}/{name}_stock_data.json"
                 # Re-indented so that each element sits on its own lines.
                 text = json.dumps(json.loads(body), indent=4) if indent else body
                 # Written under a name of this attempt, then renamed, so a
                 # retried or speculative task never leaves a half-written file.
-                partial = f"{base}/.{ticker}_stock_data.json.{uuid.uuid4().hex}"
+                partial = f"{base}/.{name}_stock_data.json.{uuid.uuid4().hex}"
                 with filesystem.open_output_stream(partial) as out:
                     out.write(text.encode("utf-8"))
                 filesystem.move(partial, path)

@@ -93,7 +93,6 @@ def write_documents_es(documents: DataFrame, resource: str, nodes: str, port: in
         .option("es.nodes", nodes)
         .option("es.port", str(port))
         .option("es.mapping.id", key)
-        .option("es.write.operation", "upsert")
         .mode("append")
         .save()
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candela.functions.columns import nan_to_null, strict_iso_date, volume_to_long
+from candela.functions.columns import json_array_elements, nan_to_null, parse_json_object, strict_iso_date, volume_to_long
 from candela.schemas import DAILY_ARRAY_SCHEMA
 
 
@@ -27,13 +27,14 @@ def decode_array_bodies(files: DataFrame) -> DataFrame:
     """Every element of every body that parses as one JSON array, with its position.
 
     Returns ``file_path, pos, ticker, date, open, high, low, close, volume,
-    dividends, stock_splits``. Bodies that are not one JSON array give no rows;
+    dividends, stock_splits``. Bodies that are not one JSON array give no rows,
+    nor do elements that are not objects;
     missing or NaN fields are NULL; ``Volume`` becomes a long; a ``Date`` that
     is not exactly ``yyyy-MM-dd`` and a real day is NULL.
     """
-    parsed = files.select(
-        "file_path", F.posexplode(F.from_json(F.col("body"), DAILY_ARRAY_SCHEMA)).alias("pos", "e")
-    )
+    elements = files.select("file_path", F.posexplode(json_array_elements("body")).alias("pos", "element"))
+    parsed = elements.withColumn("e", parse_json_object("element", DAILY_ARRAY_SCHEMA.elementType))
+    parsed = parsed.where(F.col("e").isNotNull())
     e = F.col("e")
     return parsed.select(
         "file_path",
@@ -58,7 +59,7 @@ def daily_bars_from_bodies(files: DataFrame) -> DataFrame:
 
     Elements without a ticker or a valid date are dropped. A repeated
     (ticker, date) keeps the element later in its file, then the one in the
-    greater ``file_path``. Tickers compare exactly. The reduction is a hash
+    greater ``file_path``. Tickers compare exactly. The reduction is an
     aggregate with map-side combine, so repeats never pile up in one task.
     """
     e = decode_array_bodies(files).where(F.col("ticker").isNotNull() & F.col("date").isNotNull())
