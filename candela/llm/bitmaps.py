@@ -8,7 +8,7 @@ of which the exact treatment follows.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,8 +43,8 @@ def may_be_in(wanted: DataFrame, column: str) -> Column:
     key: Column = F.xxhash64(column)
     bitmap = wanted.sparkSession.sparkContext.broadcast(key_bitmap(wanted.select(key.alias("key"))))
 
-    @F.pandas_udf("boolean")
-    def among(keys: pd.Series) -> pd.Series:
-        return pd.Series(flagged(bitmap.value, keys.to_numpy(np.int64).view(np.uint64)))
+    @F.arrow_udf("boolean")
+    def among(keys: pa.Array) -> pa.Array:
+        return pa.array(flagged(bitmap.value, keys.to_numpy(zero_copy_only=False).view(np.uint64)))
 
     return among(key)

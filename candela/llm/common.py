@@ -37,7 +37,7 @@ def ascii_lower(text: Column) -> Column:
 
 
 def text_blocks(
-    batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = 2_000_000
+    batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = 400_000
 ) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches into slices of about ``limit`` bytes of text, so memory doesn't follow text lengths."""
     for batch in batches:
