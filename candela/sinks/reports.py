@@ -2,7 +2,9 @@
 
 Both are written partitioned by ticker with dynamic partition overwrite, so
 rewriting some tickers leaves every other ticker's output untouched, and each
-ticker's rows land in one UTF-8 JSON Lines file. JSON omits NULL fields.
+ticker's rows land in one UTF-8 JSON Lines file. JSON omits NULL fields. Records
+repeat the ticker as ``symbol``, because a folder name cannot tell an empty
+ticker from a NULL one.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ ANALYSIS_RECORD_SCHEMA = T.StructType(
                 ]
             ),
         ),
+        T.StructField("symbol", T.StringType()),
         T.StructField("ticker", T.StringType()),
     ]
 )
@@ -38,7 +41,8 @@ def _write_by_ticker(df: DataFrame, path: str) -> None:
     # (small) rows of many tickers into one task that writes every file.
     n = shuffle_partitions(df.sparkSession)
     (
-        df.repartition(n, "ticker")
+        df.withColumn("symbol", F.col("ticker"))
+        .repartition(n, "ticker")
         .sortWithinPartitions("ticker")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -64,9 +68,11 @@ def write_indicator_table(table: DataFrame, root: str) -> None:
 def read_summaries(spark: SparkSession, root: str) -> DataFrame:
     """The summary reports back as ``ticker, Basic_stats, Technical_indicators``."""
     df = spark.read.schema(ANALYSIS_RECORD_SCHEMA).json(f"{root}/{SUMMARY_DIR}")
-    return df.select("ticker", "Analysis.Basic_stats", "Analysis.Technical_indicators")
+    return df.select(F.col("symbol").alias("ticker"), "Analysis.Basic_stats", "Analysis.Technical_indicators")
 
 
 def read_indicator_tables(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """The indicator tables back with the given schema (``ticker`` comes from the folder)."""
-    return spark.read.schema(schema).json(f"{root}/{TABLE_DIR}")
+    """The indicator tables back with the given schema, ``ticker`` included."""
+    stored = T.StructType([T.StructField("symbol", T.StringType()), *schema.fields])
+    df = spark.read.schema(stored).json(f"{root}/{TABLE_DIR}")
+    return df.withColumn("ticker", F.col("symbol")).select(*schema.fieldNames())
