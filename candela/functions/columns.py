@@ -22,6 +22,11 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def utc_time(c: Column | str) -> Column:
+    """A timestamp as UTC wall-clock time without a zone, whatever the session's time zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(c)), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+
+
 def nan_to_null(c: Column | str) -> Column:
     """A double with NaN replaced by NULL (NaN sorts above every number in Spark)."""
     c = _col(c)
