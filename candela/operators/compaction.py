@@ -58,15 +58,3 @@ def compacted_rows(raw: DataFrame) -> DataFrame:
         "msg_id",
         *date_parts("date"),
     ).select(*COMPACTED_COLUMNS)
-
-
-def rows_on_days(raw: DataFrame, days: DataFrame) -> DataFrame:
-    """Raw rows dated on one of ``days`` (a one-column DataFrame ``day`` of dates).
-
-    The day set is small (bounded by the calendar), so the optimizer turns this
-    semi join into a broadcast at run time; on a day-partitioned raw zone the
-    partition columns are filtered too, which prunes whole folders.
-    """
-    keyed = keyed_rows(raw)
-    d = days.select(F.col("day").alias("_day")).distinct()
-    return keyed.join(d, keyed["date"] == d["_day"], "left_semi")

@@ -20,8 +20,8 @@ from candela.sources.tables import read_table
 
 
 def documents_from_compacted(compacted: DataFrame, params: ind.IndicatorParams = ind.DEFAULT_PARAMS) -> DataFrame:
-    """One serving document per (ticker, date), the series chunked by day."""
-    return documents.serving_documents(compacted, params, chunk=F.col("date"))
+    """One serving document per (ticker, date), the series cut by month."""
+    return documents.serving_documents(compacted, params, chunk=F.trunc("date", "month"))
 
 
 def load_index(spark: SparkSession, compacted: DataFrame, index_root: str) -> int:

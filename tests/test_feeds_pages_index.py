@@ -153,9 +153,12 @@ def test_compacted_zone_reads_the_plain_day_folder_layout(spark, tmp_path):
     (day / "part-0.json").write_text(
         '{"ticker":"AAA","date":"2024-08-19","close":10.5,"volume":3.0,"msg_id":7}\n'
         '{"ticker":"BBB","date":"2024-08-19","time":"09:30","close":1.5}\n'
+        '{"Ticker":"CCC","Date":"2024-08-19","Close":2.5,"Volume":4.0,"Stock Splits":0.0}\n'
     )
     rows = {r.ticker: r for r in read_compacted(spark, str(root), layout="plain").collect()}
     assert rows["AAA"].close == 10.5 and rows["AAA"].time is None and rows["AAA"].msg_id == 7
+    c = rows["CCC"]
+    assert (str(c.date), c.close, c.volume, c.stock_splits, c.day) == ("2024-08-19", 2.5, 4.0, 0.0, "19")
     assert (rows["BBB"].year, rows["BBB"].month, rows["BBB"].day) == ("2024", "08", "19")
     assert read_compacted(spark, str(tmp_path / "missing")).count() == 0
 
@@ -207,3 +210,16 @@ def test_reports_are_written_per_ticker_and_rewrites_leave_others(spark, tmp_pat
     daily_history.analyse_tickers(bars.where(bars.ticker == tickers[0]), root)
     assert sorted(p.name for p in other.iterdir()) == before
     assert read_summaries(spark, root).count() == len(tickers)
+
+
+def test_reports_tell_an_empty_ticker_from_none(spark, tmp_path):
+    from candela.plans import daily_history
+    from candela.sinks.reports import read_indicator_tables, read_summaries
+
+    bars = daily_history.daily_bars(spark, data_dir("sf0.001"))
+    one = bars.select("ticker").first().ticker
+    root = str(tmp_path / "reports")
+    daily_history.analyse_tickers(bars.where(bars.ticker == one).withColumn("ticker", F.lit("")), root)
+    assert [r.ticker for r in read_summaries(spark, root).collect()] == [""]
+    table = daily_history.indicator_table(spark, data_dir("sf0.001"))
+    assert {r.ticker for r in read_indicator_tables(spark, root, table.schema).collect()} == {""}

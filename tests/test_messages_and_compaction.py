@@ -208,3 +208,26 @@ def test_a_large_day_can_be_spread_over_several_files(spark, tmp_path):
     assert 1 < len(files) <= 3
     back = sorted((x.ticker, x.time, x.close) for x in read_compacted(spark, root).collect())
     assert back == sorted((x.ticker, x.time, x.close) for x in compacted.collect())
+
+
+def test_compaction_reads_only_the_named_days(spark, tmp_path):
+    from candela.operators.decode import ARRIVAL_COLUMNS, DECODED_BAR_COLUMNS
+    from candela.plans.raw_zone import compact_ranges
+    from candela.sources.zones import on_days, read_raw_zone
+
+    rows = [r(i, 0, "AAA", f"2024-08-{19 + i}", "09:30", float(i)) for i in range(4)]
+    landed = raw_rows(spark, rows)
+    typed = landed.withColumn("date", F.to_date("date")).withColumn("volume", F.col("volume").cast("long"))
+    typed = typed.withColumn("msg_partition", F.lit(0)).withColumn("msg_offset", F.col("msg_id"))
+    zone = str(tmp_path / "zone")
+    typed.select(*ARRIVAL_COLUMNS, *DECODED_BAR_COLUMNS).write.partitionBy("year", "month", "day").parquet(zone)
+    days = [dt.date(2024, 8, 20), dt.date(2024, 8, 21)]
+    picked = on_days(read_raw_zone(spark, zone), days)
+    read = {x.f for x in picked.select(F.input_file_name().alias("f")).collect()}
+    plan = picked._jdf.queryExecution().executedPlan().toString()
+    assert len(read) == 2 and "PartitionFilters: [concat_ws" in plan
+    ranges = spark.createDataFrame([(1, *days)], "range_id long, start_date date, end_date date")
+    for name, raw in (("from-zone", read_raw_zone(spark, zone)), ("from-table", landed)):
+        root = str(tmp_path / name)
+        compact_ranges(raw, ranges, root)
+        assert sorted(x.date for x in read_compacted(spark, root).collect()) == days
