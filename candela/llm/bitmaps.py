@@ -12,6 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candela.llm.common import small_batches
+
 BITS = 26
 
 
@@ -21,7 +23,8 @@ def key_bitmap(keys: DataFrame) -> np.ndarray:
     words = keys.groupBy(F.shiftright(slot, 6).alias("word")).agg(
         F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(63).cast("int"))).alias("bits")
     )
-    found = words.toArrow()
+    with small_batches(keys.sparkSession):
+        found = words.toArrow()
     out = np.zeros(1 << (BITS - 6), np.int64)
     out[found.column("word").to_numpy()] = found.column("bits").to_numpy()
     return out.view(np.uint64)

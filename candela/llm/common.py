@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.config import new_work_dir
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -21,10 +23,28 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     reread, not a recomputation.
     """
     path = new_work_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    with small_batches(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Hand rows to Python workers about 4 MB at a time, unless the session sets a size of its own.
+
+    Otherwise a batch is 10,000 rows, which for texts takes much memory in the
+    executor and in its workers.
+    """
+    given = spark.conf.get(BATCH_BYTES, None)
+    if given is None:
+        spark.conf.set(BATCH_BYTES, "4m")
+    try:
+        yield
+    finally:
+        if given is None:
+            spark.conf.unset(BATCH_BYTES)
+
+
 def ascii_lower(text: Column) -> Column:
     """``text`` with A-Z lower-cased and every other character left alone.
 
