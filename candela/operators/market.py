@@ -1,4 +1,4 @@
-"""Cross-ticker reports over the indicator table: breadth, movers, breakouts, trend changes."""
+"""Cross-ticker reports over the indicator table: breadth, movers, breakouts, trend changes, backtest."""
 
 from __future__ import annotations
 
@@ -53,3 +53,35 @@ def trend_changes(indicators: DataFrame) -> DataFrame:
         .where(F.col("prev_trend").isNotNull() & (F.col("prev_trend") != F.col("Trend")))
         .select("ticker", "date", "prev_trend", "Trend", "SMA_5", "SMA_20")
     )
+
+
+def trend_backtest(indicators: DataFrame) -> DataFrame:
+    """Per ticker: what holding it only during uptrends would have earned, against holding it throughout.
+
+    ``indicators`` has one row per ticker and date, with a close above 0. A
+    ticker is held from a bar in an uptrend to its next bar; ``trades`` counts
+    unbroken runs of such steps. Returns and the greatest fall below an earlier
+    high are percentages, without trading costs. Tickers with a single bar
+    have no step and give no row.
+    """
+    w = Window.partitionBy("ticker").orderBy("date")
+    so_far = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    steps = (
+        indicators.select("ticker", "date", "close", "Trend", F.lead("close").over(w).alias("next"))
+        .withColumn("held", F.col("next").isNotNull() & F.col("Trend").eqNullSafe(F.lit(UPTREND)))
+        .withColumn("begins", F.col("held") & ~F.lag("held", 1, False).over(w))
+        .withColumn("value", F.product(F.when(F.col("held"), F.col("next") / F.col("close")).otherwise(1.0)).over(so_far))
+        .withColumn("high", F.greatest(F.lit(1.0), F.max("value").over(so_far)))
+    )
+    return (
+        steps.groupBy("ticker")
+        .agg(
+            F.count(F.lit(1)).alias("bars"),
+            F.count_if("held").alias("held_steps"),
+            F.count_if("begins").alias("trades"),
+            (100 * (F.max_by("value", "date") - 1)).alias("strategy_return"),
+            (100 * (F.max_by("close", "date") / F.min_by("close", "date") - 1)).alias("hold_return"),
+            F.max(100 * (1 - F.col("value") / F.col("high"))).alias("max_drawdown"),
+        )
+        .where("bars > 1")
+    )

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from candela.operators import indicators as ind
+from candela.operators.market import trend_backtest
 
 D0 = dt.date(2024, 1, 1)
 
@@ -159,3 +160,11 @@ def test_window_lengths_are_parameters(spark):
     assert approx(last["Momentum"], 4)
     chunked = ind.add_indicators_chunked(series(spark, [1, 2, 4, 8]), F.col("date"), params=p).orderBy("date").collect()
     assert [r["BB_middle"] for r in chunked] == [r["BB_middle"] for r in rows]
+
+
+def test_backtest_holds_only_from_uptrend_bars(spark):
+    bars = [("A", "2024-01-01", 10.0, "Uptrend"), ("A", "2024-01-02", 20.0, "Sideways"),
+            ("A", "2024-01-03", 5.0, "Uptrend"), ("A", "2024-01-04", 4.0, "Uptrend"), ("B", "2024-01-01", 1.0, "Uptrend")]
+    (row,) = trend_backtest(spark.createDataFrame(bars, "ticker string, date string, close double, Trend string")).collect()
+    assert (row.ticker, row.bars, row.held_steps, row.trades) == ("A", 4, 2, 2)
+    assert (row.strategy_return, row.hold_return, row.max_drawdown) == pytest.approx((60.0, -60.0, 20.0))
