@@ -8,27 +8,30 @@ features are the two models' log-likelihood difference per word over the whole
 text and over its most toxic stretch; a logistic curve fitted on labelled
 texts that the models haven't counted turns them into a score.
 
-Counts are kept in slots of fixed number that words share by hash. They cover
-every labelled text, while a model's size stays the same.
+Every word and pair has counts of its own, in tables that grow with the
+corpus. A text is scored against those that tell the classes apart: the most
+frequent through a table of bounded size that every task holds, all others
+through a join.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from candela.llm.bitmaps import may_be_in
-from candela.llm.common import restored, text_blocks
+from candela.llm.bitmaps import flagged, key_bitmap, may_be_in
+from candela.llm.common import small_batches, staged, text_blocks
 from candela.llm.shingles import mix, word_keys
+from candela.llm.token_counts import _least_frequency
 
-SLOTS = 1 << 18
-#: Numbers of one table that travel as a row.
-CHUNK = 1 << 13
+#: Pairs that a task gathers before it passes their counts on.
+GATHERED = 2_000_000
 DISCOUNT, CHANCE = 0.75, 6.0
 #: Words of the stretch that is scored on its own.
 STRETCH = 12
@@ -49,67 +52,154 @@ def _words(texts: list[str | None]) -> Iterator[np.ndarray]:
     yield from np.split(words, ends[:-1])
 
 
-def _slot(keys: np.ndarray) -> np.ndarray:
-    return (keys >> np.uint64(40)).astype(np.int64) & (SLOTS - 1)
-
-
 def _after(words: np.ndarray) -> np.ndarray:
     """The word before each word; 0 before the first."""
     return np.concatenate([[np.uint64(0)], words[:-1]]).astype(np.uint64)
 
 
+def _pairs(words: np.ndarray) -> np.ndarray:
+    """Keys of each word together with the one before it."""
+    return mix(mix(_after(words)) + words)
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Tables by class (0 ordinary, 1 toxic) of words' contexts and of pairs."""
-    counts = np.zeros((2, 2, SLOTS), np.int64)
+    """In how many ordinary and toxic texts each pair stands, with its second word."""
+
+    def summed() -> pa.RecordBatch:
+        pair, word, toxic = (np.concatenate([g[k] for g in gathered]) for k in range(3))
+        pair, at, group = np.unique(pair, return_index=True, return_inverse=True)
+        n = np.bincount(group, minlength=len(pair))
+        bad = np.bincount(group, toxic, len(pair)).astype(np.int64)
+        return pa.record_batch(
+            {"pair": pair.view(np.int64), "word": word[at].view(np.int64), "ordinary": n - bad, "toxic": bad}
+        )
+
+    gathered, size = [], 0
     for block in text_blocks(batches):
         for toxic, words in zip(block.column("toxic").to_pylist(), _words(block.column("text").to_pylist()), strict=True):
-            pairs, at = np.unique(mix(_after(words)) + words, return_index=True)
-            for k, keys in enumerate((words[at], pairs)):
-                np.add.at(counts[toxic, k], _slot(mix(keys)), 1)
-    flat = counts.reshape(-1, CHUNK)
-    used = np.flatnonzero(flat.any(axis=1))
-    yield pa.record_batch(
-        {"chunk": pa.array(used, pa.int32()), "counts": pa.array([flat[i].tobytes() for i in used], pa.binary())}
-    )
-
+            pairs, at = np.unique(_pairs(words), return_index=True)
+            gathered.append((pairs, words[at], np.full(len(pairs), toxic, np.int8)))
+            size += len(pairs)
+        if size > GATHERED:
+            yield summed()
+            gathered, size = [], 0
+    if gathered:
+        yield summed()
 
-def _add(table: pa.Table) -> pa.Table:
-    total = sum(np.frombuffer(c.as_py(), np.int64) for c in table.column("counts"))
-    return pa.table({"chunk": table.column("chunk")[:1], "counts": pa.array([total.tobytes()], pa.binary())})
 
-
-def _discounted(counts: np.ndarray, expected: np.ndarray) -> np.ndarray:
-    """What a class's ``counts`` say relative to what backing off makes expected.
+def _discounted(count: Column, expected: Column) -> Column:
+    """What a class's ``count`` says relative to what backing off makes expected.
 
     The difference is discounted by DISCOUNT and CHANCE times its standard deviation;
     with nothing left of it, the expected value stands and the ratio is 1.
     """
-    apart = counts - expected
-    apart = np.sign(apart) * np.maximum(np.abs(apart) - DISCOUNT - CHANCE * np.sqrt(expected), 0)
-    return (expected + apart + 1e-3) / (expected + 1e-3)
+    apart = count - expected
+    left = F.greatest(F.abs(apart) - DISCOUNT - CHANCE * F.sqrt(expected), F.lit(0.0))
+    return (expected + F.signum(apart) * left + 1e-3) / (expected + 1e-3)
+
+
+def _evidence(texts: DataFrame) -> DataFrame:
+    """``(key, value, n)`` of every word and pair in ``texts(toxic, text)`` that tells the classes apart.
+
+    ``value`` is its log-likelihood difference, a pair's being what it adds to its second word's.
+    """
+    counts = texts.mapInArrow(_count, "pair long, word long, ordinary long, toxic long").groupBy("pair", "word")
+    counts = staged(counts.agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")), "pair-counts")
+    size = [float(max(n or 0, 1)) for n in counts.agg(F.sum("ordinary"), F.sum("toxic")).first()]
+    n = F.col("ordinary") + F.col("toxic")
+
+    words = counts.groupBy("word").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
+    ratio = [_discounted(F.col(c), n * (s / sum(size))) for c, s in zip(("ordinary", "toxic"), size, strict=True)]
+    words = words.select("word", n.alias("n"), ratio[0].alias("r0"), ratio[1].alias("r1"))
+    words = staged(words.where("r0 <> 1 or r1 <> 1"), "telling-words")
+
+    # A pair is expected in each class as often as its second word makes likely.
+    share = [F.coalesce(r, F.lit(1.0)) * s for r, s in zip(("r0", "r1"), size, strict=True)]
+    ratio = [_discounted(F.col(c), n * s / (share[0] + share[1])) for c, s in zip(("ordinary", "toxic"), share, strict=True)]
+    pairs = counts.join(words.drop("n"), "word", "left").select(
+        F.col("pair").alias("key"), F.log(ratio[1] / ratio[0]).alias("value"), n.alias("n")
+    )
+    words = words.select(F.col("word").alias("key"), F.log(F.col("r1") / F.col("r0")).alias("value"), "n")
+    return staged(words.union(pairs).where("value <> 0"), "toxicity-evidence")
+
+
+FOUND = "array<struct<at: int, value: double>>"
+PLACES = f"row long, words int, found {FOUND}, rest array<struct<at: int, key: long>>"
+
+
+def _look_up(held) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Values of each text's words and pairs that the task's table holds, and keys of those to be joined."""
+
+    def lists(places: list[np.ndarray], name: str, values: list[np.ndarray]) -> pa.Array:
+        ends = np.cumsum([0, *map(len, places)]).astype(np.int32)
+        flat = [pa.array(np.concatenate(places).astype(np.int32)), pa.array(np.concatenate(values))]
+        return pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays(flat, ["at", name]))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, value, others = held.value
+        number = TaskContext.get().partitionId() << 33
+        for block in text_blocks(batches):
+            sizes, at, values, rest_at, rest = [], [], [], [], []
+            for words in _words(block.column("text").to_pylist()):
+                keys, place = np.concatenate([words, _pairs(words)]), np.tile(np.arange(len(words)), 2)
+                i = np.searchsorted(known, keys)
+                hit = known[i] == keys
+                open_ = ~hit & flagged(others, keys)
+                sizes.append(len(words))
+                at.append(place[hit])
+                values.append(value[i[hit]])
+                rest_at.append(place[open_])
+                rest.append(keys[open_].view(np.int64))
+            out = block.drop_columns(["text"])
+            out = out.append_column("row", pa.array(range(number, number + len(sizes)), pa.int64()))
+            out = out.append_column("words", pa.array(sizes, pa.int32()))
+            yield out.append_column("found", lists(at, "value", values)).append_column("rest", lists(rest_at, "key", rest))
+            number += len(sizes)
+
+    return run
+
+
+def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Mean difference over all words of a text, and over the stretch where it is largest."""
+    for batch in batches:
+        found, features = batch.column("found"), np.zeros((batch.num_rows, 2))
+        ends, flat = found.offsets.to_numpy(), found.values
+        at, value = flat.field("at").to_numpy(), flat.field("value").to_numpy()
+        for k, words in enumerate(batch.column("words").to_pylist()):
+            if ends[k] < ends[k + 1]:
+                here = slice(ends[k], ends[k + 1])
+                sums = np.concatenate([[0.0], np.cumsum(np.bincount(at[here], value[here], words))])
+                n = min(STRETCH, words)
+                features[k] = sums[-1] / words, (sums[n:] - sums[:-n]).max() / STRETCH
+        rest = batch.drop_columns(["words", "found"])
+        yield rest.append_column("mean", pa.array(features[:, 0])).append_column("peak", pa.array(features[:, 1]))
 
 
 class ToxicityModel:
-    """Log-likelihood differences per word, ready to look up."""
-
-    def __init__(self, counts: np.ndarray):
-        contexts = counts[:, 0].astype(np.float64)
-        self.size = np.maximum(contexts.sum(axis=1, keepdims=True), 1)
-        self.word = _discounted(contexts, self.size * contexts.sum(axis=0) / self.size.sum()).astype(np.float32)
-        self.pairs = counts[:, 1].astype(np.float32)
-        self.curve = np.array([0.0, 1.0, 0.0])
-
-    def features(self, words: np.ndarray) -> tuple[float, float]:
-        """Mean difference over all words, and over the stretch where it is largest."""
-        if not len(words):
-            return 0.0, 0.0
-        word, pairs = self.word[:, _slot(mix(words))], self.pairs[:, _slot(mix(mix(_after(words)) + words))]
-        # A pair is expected in each class as often as its second word makes likely.
-        share = self.size * word
-        p = word * _discounted(pairs, pairs.sum(axis=0) * share / share.sum(axis=0))
-        sums = np.concatenate([[0.0], np.cumsum(np.log(p[1]) - np.log(p[0]))])
-        n = min(STRETCH, len(words))
-        return sums[-1] / len(words), float((sums[n:] - sums[:-n]).max()) / STRETCH
+    """Log-likelihood differences of words and pairs, and the curve that turns a text's features into a score."""
+
+    def __init__(self, evidence: DataFrame):
+        frequent = F.col("n") >= _least_frequency(evidence)
+        self.rare = evidence.where(~frequent).select("key", "value")
+        with small_batches(evidence.sparkSession):
+            table = evidence.where(frequent).select("key", "value").toArrow()
+        keys = table.column("key").to_numpy().view(np.uint64)
+        order = np.argsort(keys)
+        # The last entry ends the table; it adds nothing to a word that has its key.
+        known = np.append(keys[order], np.uint64(2**64 - 1)), np.append(table.column("value").to_numpy()[order], 0.0)
+        self.held = evidence.sparkSession.sparkContext.broadcast((*known, key_bitmap(self.rare)))
+        self.curve = np.zeros(3)
+
+    def features(self, docs: DataFrame) -> DataFrame:
+        """``docs`` with ``mean`` and ``peak`` in place of ``text``."""
+        kept = docs.drop("text").schema
+        with_places = StructType([*kept, *StructType.fromDDL(PLACES)])
+        rows = staged(docs.select(*kept.names, "text").mapInArrow(_look_up(self.held), with_places), "known-values")
+        more = rows.select("row", F.explode("rest").alias("r")).select("row", "r.*").join(self.rare, "key")
+        more = more.groupBy("row").agg(F.collect_list(F.struct("at", "value")).alias("more"))
+        found = F.concat("found", F.coalesce("more", F.expr(f"cast(array() as {FOUND})"))).alias("found")
+        rows = rows.join(more, "row", "left").select(*kept.names, "words", found)
+        return rows.mapInArrow(_features, StructType([*kept, *StructType.fromDDL("mean double, peak double")]))
 
     def fit(self, features: np.ndarray, toxic: np.ndarray) -> None:
         """Logistic regression by Newton steps, lightly held towards zero."""
@@ -120,25 +210,11 @@ class ToxicityModel:
             w = w - np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + hold, x.T @ (p - toxic) + hold @ w)
         self.curve = w
 
-    def score(self, features: tuple[float, float]) -> float:
-        z = features[0] * self.curve[0] + features[1] * self.curve[1] + self.curve[2]
-        return 1 / (1 + math.exp(-max(-30.0, min(30.0, z))))
-
-
-def _scored(held, with_features: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = restored(ToxicityModel, held)
-        for block in text_blocks(batches):
-            found = [model.features(w) for w in _words(block.column("text").to_pylist())]
-            rest = block.drop_columns(["text"])
-            if with_features:
-                yield rest.append_column("mean", pa.array([f[0] for f in found], pa.float64())).append_column(
-                    "peak", pa.array([f[1] for f in found], pa.float64())
-                )
-            else:
-                yield rest.append_column("score", pa.array([model.score(f) for f in found], pa.float64()))
-
-    return run
+    def score(self) -> Column:
+        """The score of a row with ``mean`` and ``peak``."""
+        mean, peak, base = map(float, self.curve)
+        z = F.col("mean") * mean + F.col("peak") * peak + base
+        return 1 / (1 + F.exp(-F.greatest(F.lit(-30.0), F.least(F.lit(30.0), z))))
 
 
 def _labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -153,34 +229,23 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, counted: Column) -> Toxic
     the curve is fitted on up to ``CURVE_ROWS`` others of each class. Rows
     without a label or an id are left out. Without labels every score is 0.5.
     """
-    spark = docs.sparkSession
     labels = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     labels = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    texts = _labelled(docs, labels.where(counted)).select("toxic", "text")
-    sums = texts.mapInArrow(_count, "chunk int, counts binary")
-    counts = np.zeros((2 * 2 * SLOTS // CHUNK, CHUNK), np.int64)
-    for row in sums.groupBy("chunk").applyInArrow(_add, "chunk int, counts binary").toLocalIterator():
-        counts[row.chunk] = np.frombuffer(row.counts, np.int64)
-    model = ToxicityModel(counts.reshape(2, 2, SLOTS))
+    # Once written, few labels are broadcast by their size, and no text is shuffled.
+    some = staged(labels.where(counted), "counted-labels")
+    model = ToxicityModel(_evidence(_labelled(docs, some).select("toxic", "text")))
 
     order = Window.partitionBy("toxic", "part").orderBy(F.xxhash64("doc_id"))
     part = F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.lit(CURVE_PARTS))
     some = labels.where(~counted).withColumn("part", part).withColumn("n", F.row_number().over(order))
-    some = _labelled(docs, some.where(F.col("n") <= CURVE_ROWS // CURVE_PARTS).select("doc_id", "toxic"))
-    some = some.select("doc_id", "toxic", "text").mapInArrow(
-        _scored(spark.sparkContext.broadcast(vars(model)), True), "doc_id long, toxic int, mean double, peak double"
-    )
-    rows = some.toPandas()
+    some = staged(some.where(F.col("n") <= CURVE_ROWS // CURVE_PARTS).select("doc_id", "toxic"), "curve-labels")
+    rows = model.features(_labelled(docs, some).select("toxic", "text")).toPandas()
     if rows["toxic"].nunique() == 2:
         model.fit(rows[["mean", "peak"]].to_numpy(), rows["toxic"].to_numpy())
-    else:
-        model.curve = np.zeros(3)
     return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``(doc_id, score)`` for every row of ``docs(doc_id, text)``; null and empty texts score like neutral ones."""
-    held = docs.sparkSession.sparkContext.broadcast(vars(model))
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        _scored(held, False), "doc_id long, score double"
-    )
+    rows = model.features(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
+    return rows.select("doc_id", model.score().alias("score"))
