@@ -65,7 +65,11 @@ def embedding_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Toxicity of every document; two thirds of the labels train the model, the others are held out."""
+    """Toxicity of every document; two thirds of the labels train the model, the others are held out.
+
+    Half of the training labels are open to the bounded sample that fits the
+    curve; the model counts all that it doesn't take.
+    """
     docs = read_table(spark, folder, "documents")
     third = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3
     labels = read_table(spark, folder, "labels").where(third != 1)

@@ -225,20 +225,20 @@ def _labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def train_toxicity(docs: DataFrame, labels: DataFrame, counted: Column) -> ToxicityModel:
     """A model from the rows of ``docs(doc_id, text)`` that ``labels(doc_id, toxic)`` marks 0 or 1.
 
-    Labelled rows where ``counted(doc_id)`` holds are counted, all of them;
-    the curve is fitted on up to ``CURVE_ROWS`` others of each class. Rows
-    without a label or an id are left out. Without labels every score is 0.5.
+    The curve is fitted on up to ``CURVE_ROWS`` labelled rows of each class
+    where ``counted(doc_id)`` doesn't hold; all other labelled rows are
+    counted. Rows without a label or an id are left out. Without labels every
+    score is 0.5.
     """
     labels = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     labels = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    # Once written, few labels are broadcast by their size, and no text is shuffled.
-    some = staged(labels.where(counted), "counted-labels")
-    model = ToxicityModel(_evidence(_labelled(docs, some).select("toxic", "text")))
-
     order = Window.partitionBy("toxic", "part").orderBy(F.xxhash64("doc_id"))
     part = F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.lit(CURVE_PARTS))
     some = labels.where(~counted).withColumn("part", part).withColumn("n", F.row_number().over(order))
     some = staged(some.where(F.col("n") <= CURVE_ROWS // CURVE_PARTS).select("doc_id", "toxic"), "curve-labels")
+    # Once written, few labels are broadcast by their size, and no text is shuffled.
+    others = staged(labels.join(some.select("doc_id"), "doc_id", "left_anti"), "counted-labels")
+    model = ToxicityModel(_evidence(_labelled(docs, others).select("toxic", "text")))
     rows = model.features(_labelled(docs, some).select("toxic", "text")).toPandas()
     if rows["toxic"].nunique() == 2:
         model.fit(rows[["mean", "peak"]].to_numpy(), rows["toxic"].to_numpy())
