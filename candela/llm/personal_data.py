@@ -1,11 +1,11 @@
 """Personal data in texts: direct identifiers by pattern, and the terms that give them away.
 
-An address or number names somebody; a word that the corpus shows again and
-again beside that same address names them too. For each identifier and each
-term in its neighbourhood the corpus says how much the term tells about the
-identifier: their pointwise mutual information as a share of the identifier's
-own information content. Terms above a threshold are disclosing and are
-replaced along with the identifier.
+An address or number names somebody; a word that the corpus shows in the same
+texts as that address names them too. For each identifier and each term that
+share a text the corpus says how much the term tells about the identifier:
+their pointwise mutual information as a share of the identifier's own
+information content, less where few texts speak for it. Terms above a
+threshold are disclosing wherever they stand.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator
+from math import inf
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +34,8 @@ HOST = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DIGIT = re.compile(r"[0-9]")
 TERM = re.compile(r"[^\W\d_]{3,40}")
-#: Characters on either side of an identifier in which terms are looked for, within its line.
-REACH = 60
+#: With n different texts as evidence, n / (n + DOUBT) of what a term tells is believed.
+DOUBT = 0.5
 
 
 def _luhn(digits: str) -> bool:
@@ -73,60 +74,54 @@ def identifiers(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def _neighbours(text: str, spans: list[tuple[str, int, int]]) -> list[dict]:
-    """Terms beside each identifier, outside of all identifiers."""
-    near = []
-    for _, start, end in spans:
-        low = max(text.rfind("\n", 0, start) + 1, start - REACH)
-        line = text.find("\n", end)
-        high = min(line if line >= 0 else len(text), end + REACH)
-        context = hash_context(text[low:start] + " " + text[end:high])
-        for m in TERM.finditer(text, low, high):
-            a, b = m.span()
-            cut = (a == low and a > 0 and text[a - 1].isalnum()) or (b == high and b < len(text) and text[b].isalnum())
-            if not cut and all(b <= s or a >= e for _, s, e in spans):
-                near.append(
-                    {"entity": text[start:end].lower(), "term": m[0].lower(), "context": context, "start": a, "end": b}
-                )
-    return near
+def merged(spans: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
+    """``spans`` by start, overlapping ones as one of the first one's kind."""
+    out: list[tuple[str, int, int]] = []
+    for kind, start, end in sorted(spans, key=lambda s: (s[1], -s[2])):
+        if out and start < out[-1][2]:
+            out[-1] = (*out[-1][:2], max(end, out[-1][2]))
+        else:
+            out.append((kind, start, end))
+    return out
 
 
-def hash_context(text: str) -> int:
-    return _signed(xxhash.xxh64_intdigest(text, seed=42))
+def _terms(text: str, spans: list[tuple[str, int, int]]) -> Iterator[re.Match]:
+    """Terms outside of all identifiers."""
+    taken = iter([*merged(spans), ("", inf, inf)])
+    _, start, end = next(taken)
+    for m in TERM.finditer(text):
+        while end <= m.start():
+            _, start, end = next(taken)
+        if m.end() <= start:
+            yield m
 
 
-def _signed(key: int) -> int:
-    return key - (key >> 63 << 64)
+def _keys(words) -> np.ndarray:
+    """Keys of strings, as Spark's ``xxhash64`` gives them."""
+    return np.array([xxhash.xxh64_intdigest(w, seed=42) for w in words], np.uint64)
 
 
-def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    number = TaskContext.get().partitionId() << 33
-    span = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
-    near_kind = pa.list_(
-        pa.struct(
-            {"entity": pa.string(), "term": pa.string(), "context": pa.int64(), "start": pa.int64(), "end": pa.int64()}
-        )
-    )
+def _together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keys of the distinct identifiers and terms of each text that has an identifier."""
     for block in text_blocks(batches):
-        texts = [t or "" for t in block.column("text").to_pylist()]
-        spans = [identifiers(t) for t in texts]
-        near = [_neighbours(t, s) if s else [] for t, s in zip(texts, spans, strict=True)]
+        found = []
+        for text in block.column("text").to_pylist():
+            if text and (spans := identifiers(text)):
+                entities = _keys({text[a:b].lower() for _, a, b in spans})
+                terms = _keys({m[0].lower() for m in _terms(text, spans)})
+                found.append((_keys([text]).view(np.int64)[0], entities.view(np.int64), terms.view(np.int64)))
+        content, entities, terms = zip(*found, strict=True) if found else ((), (), ())
+        keys = pa.list_(pa.int64())
         yield pa.record_batch(
-            {
-                "row": pa.array(range(number, number + len(texts)), pa.int64()),
-                "doc_id": block.column("doc_id"),
-                "spans": pa.array([[dict(zip(("kind", "start", "end"), s, strict=True)) for s in x] for x in spans], span),
-                "near": pa.array(near, near_kind),
-            }
+            {"content": pa.array(content, pa.int64()), "entities": pa.array(entities, keys), "terms": pa.array(terms, keys)}
         )
-        number += len(texts)
 
 
 def _texts_with(bitmap) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """How many texts hold each word that the bitmap may flag; keys as Spark's ``xxhash64`` gives them."""
+    """How many texts hold each word that the bitmap may flag."""
 
     def counted(found: Counter) -> pa.RecordBatch:
-        keys = np.array([xxhash.xxh64_intdigest(w, seed=42) for w in found], np.uint64)
+        keys = _keys(found)
         keep = flagged(bitmap.value, keys)
         return pa.record_batch({"key": keys[keep].view(np.int64), "n": np.array(list(found.values()), np.int64)[keep]})
 
@@ -134,7 +129,7 @@ def _texts_with(bitmap) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
         found: Counter = Counter()
         for block in text_blocks(batches) if bitmap.value.any() else ():
             for text in block.column("text").to_pylist():
-                found.update(set(TERM.findall((text or "").lower())))
+                found.update({w.lower() for w in TERM.findall(text or "")})
             if len(found) > 500_000:
                 yield counted(found)
                 found = Counter()
@@ -143,42 +138,89 @@ def _texts_with(bitmap) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
     return run
 
 
+def _mark(bitmap, kept: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Identifiers of each text, and the places of terms that the bitmap may flag."""
+    span = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
+    place = pa.list_(pa.struct({"key": pa.int64(), "start": pa.int64(), "end": pa.int64()}))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 33
+        for block in text_blocks(batches):
+            texts = [t or "" for t in block.column("text").to_pylist()]
+            spans = [identifiers(t) for t in texts]
+            words = [set(TERM.findall(t)) for t in texts]
+            every = list(set().union(*words))
+            keys = _keys(w.lower() for w in every)
+            wanted = {every[i]: int(keys[i : i + 1].view(np.int64)[0]) for i in np.flatnonzero(flagged(bitmap.value, keys))}
+            places = [
+                [{"key": wanted[m[0]], "start": m.start(), "end": m.end()} for m in _terms(t, s) if m[0] in wanted]
+                if not w.isdisjoint(wanted)
+                else []
+                for t, s, w in zip(texts, spans, words, strict=True)
+            ]
+            out = block.select(["doc_id", *kept]).append_column("row", pa.array(range(number, number + len(texts)), pa.int64()))
+            spans = [[dict(zip(("kind", "start", "end"), s, strict=True)) for s in x] for x in spans]
+            yield out.append_column("spans", pa.array(spans, span)).append_column("places", pa.array(places, place))
+            number += len(texts)
+
+    return run
+
+
 SPANS = "array<struct<kind: string, start: long, end: long>>"
-NEAR = "array<struct<entity: string, term: string, context: long, start: long, end: long>>"
+PLACES = "array<struct<key: long, start: long, end: long>>"
 
 
-def find_personal_data(docs: DataFrame, disclosure: float = 0.6, contexts: int = 3) -> DataFrame:
+def disclosing_terms(docs: DataFrame, disclosure: float) -> DataFrame:
+    """The ``key`` of every term that gives an identifier of ``docs(text)`` away."""
+    texts = docs.select("text").mapInArrow(_together, "content long, entities array<long>, terms array<long>")
+    # Copies of one text count as often as they occur, but are evidence only once.
+    texts = texts.groupBy("content").agg(
+        F.first("entities").alias("entities"), F.first("terms").alias("terms"), F.count("*").alias("times")
+    )
+    texts = staged(texts, "texts-with-identifiers")
+    near = texts.select("times", "terms", F.explode("entities").alias("entity"))
+    entity = near.groupBy("entity").agg(F.sum("times").alias("of_entity"))
+    together = near.select("times", "entity", F.explode("terms").alias("key")).groupBy("entity", "key")
+    together = together.agg(F.sum("times").alias("both"), F.count("*").alias("seen"))
+
+    # How many texts hold a term anywhere; only words that may stand beside an identifier leave the task.
+    terms = docs.sparkSession.sparkContext.broadcast(key_bitmap(texts.select(F.explode("terms").alias("key"))))
+    common = docs.select("text").mapInArrow(_texts_with(terms), "key long, n long")
+    common = common.groupBy("key").agg(F.sum("n").alias("of_term"))
+    total = float(max(docs.count(), 1))
+    tells = F.log(total * F.col("both") / (F.col("of_term") * F.col("of_entity")))
+    believed = tells * F.col("seen") / (F.col("seen") + DOUBT)
+    telling = (tells > 0) & (believed >= disclosure * F.log(total / F.col("of_entity")))
+    return staged(together.join(entity, "entity").join(common, "key").where(telling).select("key").distinct(), "disclosing-terms")
+
+
+def find_personal_data(docs: DataFrame, disclosure: float = 0.6) -> DataFrame:
     """``(doc_id, spans)`` for every row of ``docs(doc_id, text)``.
 
     ``spans`` is an array of ``(kind, start, end)`` in code points, end
     exclusive, by kind (email, ip, card, phone, term), then start. A term is
     disclosing when it tells at least ``disclosure`` of what there is to know
-    about an identifier and stood beside it in at least ``contexts`` different
-    surroundings, so copies of one text prove nothing. Null and empty texts
-    have no spans; repeated rows are separate documents.
+    about an identifier in the same text, and is then marked in all texts.
+    The fewer different texts show the two together, the more it has to tell.
+    Null and empty texts have no spans; repeated rows are separate documents.
     """
+    return _marked(docs, disclosure, [])
+
+
+def _marked(docs: DataFrame, disclosure: float, kept: list[str]) -> DataFrame:
+    """``doc_id``, the columns ``kept`` and ``spans`` of every row."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    rows = staged(docs.mapInArrow(_search, f"row long, doc_id long, spans {SPANS}, near {NEAR}"), "identifiers")
-    near = rows.select("row", F.explode("near").alias("n")).select("row", "n.*")
-
-    together = near.groupBy("entity", "term").agg(F.count_distinct("context").alias("both"))
-    together = staged(together.where(F.col("both") >= contexts), "disclosing-candidates")
-    entity = near.join(together.select("entity").distinct(), "entity", "left_semi")
-    entity = entity.groupBy("entity").agg(F.count_distinct("context").alias("of_entity"))
-    # How many texts hold a term anywhere; only texts' words that may be candidates leave the task.
-    terms = key_bitmap(together.select(F.xxhash64("term").alias("key")).distinct())
-    words = docs.select("text").mapInArrow(_texts_with(docs.sparkSession.sparkContext.broadcast(terms)), "key long, n long")
-    common = words.groupBy("key").agg(F.sum("n").alias("of_term"))
-    total = rows.count()
-    tells = F.log(total * F.col("both") / (F.greatest("of_term", "both") * F.col("of_entity")))
-    content = F.log(F.lit(float(max(total, 1))) / F.col("of_entity"))
-    telling = together.withColumn("key", F.xxhash64("term")).join(entity, "entity").join(common, "key").where(tells >= disclosure * content)
+    telling = disclosing_terms(docs, disclosure)
+    bitmap = docs.sparkSession.sparkContext.broadcast(key_bitmap(telling))
+    columns = ["doc_id long", *(f"{c} string" for c in kept), "row long", f"spans {SPANS}", f"places {PLACES}"]
+    rows = staged(docs.mapInArrow(_mark(bitmap, kept), ", ".join(columns)), "identifiers")
     added = (
-        near.join(telling.select("entity", "term"), ["entity", "term"])
-        .select("row", F.struct(F.lit("term").alias("kind"), "start", "end").alias("span"))
+        rows.select("row", F.explode("places").alias("p"))
+        .select("row", "p.*")
+        .join(telling, "key")
         .groupBy("row")
-        .agg(F.sort_array(F.collect_set("span")).alias("terms"))
+        .agg(F.sort_array(F.collect_list(F.struct(F.lit("term").alias("kind"), "start", "end"))).alias("terms"))
     )
     return rows.join(added, "row", "left").select(
-        "doc_id", F.concat("spans", F.coalesce("terms", F.expr(f"cast(array() as {SPANS})"))).alias("spans")
+        "doc_id", *kept, F.concat("spans", F.coalesce("terms", F.expr(f"cast(array() as {SPANS})"))).alias("spans")
     )
