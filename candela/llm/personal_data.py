@@ -207,6 +207,29 @@ def find_personal_data(docs: DataFrame, disclosure: float = 0.6) -> DataFrame:
     return _marked(docs, disclosure, [])
 
 
+def generalise_personal_data(docs: DataFrame, disclosure: float = 0.6) -> DataFrame:
+    """``(doc_id, text, spans)``: texts in which the kind, as in ``[email]``, stands for each identifier and disclosing term.
+
+    ``spans`` are those of ``find_personal_data`` and refer to the original text.
+    """
+    return _marked(docs, disclosure, ["text"]).mapInArrow(_generalise, f"doc_id long, text string, spans {SPANS}")
+
+
+def _generalise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts = batch.column("text").to_pylist()
+        for i, spans in enumerate(batch.column("spans").to_pylist()):
+            parts, done = [], 0
+            for kind, start, end in merged([(s["kind"], s["start"], s["end"]) for s in spans]):
+                parts += [texts[i][done:start], f"[{kind}]"]
+                done = end
+            if parts:
+                texts[i] = "".join([*parts, texts[i][done:]])
+        yield pa.record_batch(
+            {"doc_id": batch.column("doc_id"), "text": pa.array(texts, pa.string()), "spans": batch.column("spans")}
+        )
+
+
 def _marked(docs: DataFrame, disclosure: float, kept: list[str]) -> DataFrame:
     """``doc_id``, the columns ``kept`` and ``spans`` of every row."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
