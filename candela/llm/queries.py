@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.config import new_work_dir
+from candela.llm.byte_bpe import decode_documents, encode_documents
+from candela.llm.common import staged
 from candela.llm.embedding_dedup import similar_vectors
 from candela.llm.exact_dedup import DigestIndex
 from candela.llm.language import identify_languages, pages_evidence, train_language_model
@@ -15,6 +17,7 @@ from candela.llm.mixing import mix_sources
 from candela.llm.ngram_join import similar_documents
 from candela.llm.packing import pack_pieces, token_pieces
 from candela.llm.personal_data import find_personal_data
+from candela.llm.resampling import resample
 from candela.llm.sharding import shard_documents
 from candela.llm.token_counts import count_tokens
 from candela.llm.tokens import VOCABULARY
@@ -27,9 +30,9 @@ MIXTURE = {"web": 3.0, "reference": 1.0, "web/en": 2.0}
 WEB_SOURCES = 15
 
 
-def vocabulary_path(folder: str | None = None) -> str:
+def vocabulary_path(folder: str | None = None, name: str = VOCABULARY) -> str:
     """The byte-level vocabulary in ``folder``, by default the one that TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def source_domain():
@@ -124,3 +127,21 @@ def page_languages(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of every document lies in training sequences of 1024 tokens."""
     return pack_pieces(token_pieces(read_table(spark, folder, "documents"), vocabulary_path()))
+
+
+def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded to token ids and decoded again: the number of ids, and digests of ids and bytes."""
+    ranks = vocabulary_path(name="byte_bpe_50k.tiktoken")
+    decoded = decode_documents(encode_documents(read_table(spark, folder, "documents"), ranks), ranks)
+    digests = decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+    return staged(digests, "round-trip")
+
+
+def importance_resampling(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents of 20 words or more, drawn to resemble the benchmark's texts."""
+    return resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
