@@ -99,9 +99,18 @@ def decode_documents(encoded: DataFrame, ranks: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = load_ranks(ranks)
+        tokens = {encoding.encode_single_token(token): token for token in encoding.token_byte_values()}
+        tokens = pa.array([tokens.get(i) for i in range(encoding.n_vocab)], pa.binary())
         for batch in batches:
-            decoded = [encoding.decode_bytes(ids or []) for ids in batch.column("ids").to_pylist()]
-            yield batch.append_column("decoded", pa.array(decoded, pa.binary()))
+            ids = batch.column("ids")
+            ends = np.cumsum([0, *ids.value_lengths().fill_null(0).to_numpy()], dtype=np.int32)
+            # The chosen tokens lie one behind the other, so a document's bytes are one stretch of theirs.
+            found = tokens.take(ids.flatten())
+            _, places, content = found.buffers()
+            if len(found):
+                ends = np.frombuffer(places, np.int32)[ends]
+            decoded = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(ends), content])
+            yield batch.append_column("decoded", decoded)
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, decoded binary")
 
