@@ -90,6 +90,13 @@ def _whole_json(c: Column | str, kind: T.DataType) -> Column:
     return F.from_json(wrapped, T.StructType([T.StructField("value", kind), T.StructField("end", T.IntegerType())]))
 
 
+def _one_value(c: Column | str) -> Column:
+    """Whether a text that ``_whole_json`` could read is a single value: ``{},"b":{}`` passes there as a further field."""
+    listed = F.concat(F.lit("["), _col(c), F.lit(",1]"))
+    # Counting skips over the values but knows no NaN; only texts that hold one are parsed.
+    return F.coalesce(F.json_array_length(listed), F.size(F.from_json(listed, T.ArrayType(T.StringType())))) == 2
+
+
 def parse_json_object(c: Column | str, schema: T.StructType) -> Column:
     """Text parsed as one JSON object with ``schema``; NULL when it is not one.
 
@@ -108,7 +115,7 @@ def parse_json_object(c: Column | str, schema: T.StructType) -> Column:
 
     def checked(r: Column) -> Column:
         fields = [converted(f, r["value"][f.name]) for f in schema.fields] or [r["value"]["_"].alias("_")]
-        return F.when((r["end"] == 1) & r["value"].isNotNull(), F.struct(*fields))
+        return F.when((r["end"] == 1) & r["value"].isNotNull() & _one_value(c), F.struct(*fields))
 
     # The array binds the parsed value once for all fields.
     return F.get(F.transform(F.array(_whole_json(c, texts)), checked), F.lit(0))
@@ -117,7 +124,7 @@ def parse_json_object(c: Column | str, schema: T.StructType) -> Column:
 def json_array_elements(c: Column | str) -> Column:
     """The elements, as JSON text, of a text that is one JSON array; NULL for any other text."""
     whole = F.transform(
-        F.array(_whole_json(c, T.ArrayType(T.StringType()))), lambda r: F.when(r["end"] == 1, r["value"])
+        F.array(_whole_json(c, T.ArrayType(T.StringType()))), lambda r: F.when((r["end"] == 1) & _one_value(c), r["value"])
     )
     return F.get(whole, F.lit(0))
 

@@ -20,6 +20,7 @@ class _DivBlocks(HTMLParser):
         self.blocks: list[list[str]] = []  # text parts per matching div, in start-tag order
         self.divs: list[int | None] = []  # open divs: index into blocks, or None
         self.open_blocks: list[int] = []
+        self.sections_end = True  # whether a marked section may still be closed further on
 
     def handle_starttag(self, tag, attrs):
         if tag != "div":
@@ -44,10 +45,20 @@ class _DivBlocks(HTMLParser):
 
     def parse_marked_section(self, i, report=1):
         # A declaration such as <![foo]> is no markup; browsers skip it like a comment.
-        try:
-            return super().parse_marked_section(i, report)
-        except AssertionError:
-            return self.parse_bogus_comment(i, 0)
+        if self.sections_end:
+            try:
+                end = super().parse_marked_section(i, report)
+                if end >= 0:
+                    return end
+                self.sections_end = False  # so that the rest of the page isn't searched again
+            except AssertionError:
+                pass
+        return self.parse_bogus_comment(i, 0)
+
+    def parse_comment(self, i, report=1):
+        # As in browsers, a comment that is never closed takes the rest of the page.
+        end = super().parse_comment(i, report)
+        return end if end >= 0 else len(self.rawdata)
 
     def handle_endtag(self, tag):
         if tag != "div" or not self.divs:
@@ -66,6 +77,8 @@ def div_blocks(html: str | None, class_name: str) -> list[str]:
     if html is None:
         return []
     parser = _DivBlocks(class_name)
-    parser.feed(html)
+    # Nothing behind the last ">" can be a tag. The parser would look for one's end at every "<" there.
+    end = html.rfind(">") + 1
+    parser.feed(html[:end] + html[end:].replace("<", "&lt;"))
     parser.close()
     return ["".join(parts) for parts in parser.blocks]

@@ -46,7 +46,11 @@ def export_bar_arrays(arrays: DataFrame, folder: str, indent: bool = True) -> Da
             for ticker, body, n in zip(
                 batch.column("ticker").to_pylist(), batch.column("body").to_pylist(), batch.column("n").to_pylist()
             ):
-                name = quote(ticker, safe=" ^=&")  # a slash would name a folder
+                # A slash would name a folder, and readers skip files whose name starts with a
+                # dot or an underscore, as that of an empty ticker would.
+                name = quote(ticker, safe=" ^=&") or "%"
+                if name[0] in "._":
+                    name = f"%{ord(name[0]):02X}{name[1:]}"
                 path = f"{base}/{name}_stock_data.json"
                 # Re-indented so that each element sits on its own lines.
                 text = json.dumps(json.loads(body), indent=4) if indent else body
