@@ -15,9 +15,9 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from candela.plans import daily_history, feeds, raw_zone, serving, streams
+from candela.plans import daily_history, feeds, history, raw_zone, serving, streams
 
-MODULES = [daily_history, raw_zone, serving, streams, feeds]
+MODULES = [daily_history, raw_zone, serving, streams, feeds, history]
 
 
 def jobs() -> dict:

@@ -120,6 +120,36 @@ DOCUMENT_SCHEMA = T.StructType(
 )
 DOCUMENT_COLUMNS = [f.name for f in DOCUMENT_SCHEMA.fields]
 
+# A running daily bar rolled up from minute bars.
+DAILY_ROLLUP_SCHEMA = T.StructType(
+    [
+        T.StructField("ticker", T.StringType()),
+        T.StructField("date", T.DateType()),
+        T.StructField("open", T.DoubleType()),
+        T.StructField("high", T.DoubleType()),
+        T.StructField("low", T.DoubleType()),
+        T.StructField("close", T.DoubleType()),
+        T.StructField("volume", T.LongType()),
+        T.StructField("minutes", T.LongType()),
+        T.StructField("last_time", T.StringType()),
+    ]
+)
+
+# A live price that left its ticker's Bollinger bands.
+ALERT_SCHEMA = T.StructType(
+    [
+        T.StructField("ticker", T.StringType()),
+        T.StructField("date", T.DateType()),
+        T.StructField("side", T.StringType()),
+        T.StructField("time", T.StringType()),
+        T.StructField("close", T.DoubleType()),
+        T.StructField("band", T.DoubleType()),
+        T.StructField("band_date", T.StringType()),
+        T.StructField("msg_id", T.LongType()),
+        T.StructField("msg_ts", T.TimestampNTZType()),
+    ]
+)
+
 # The per-ticker summary record.
 BASIC_STATS_TYPE = T.StructType(
     [
