@@ -10,12 +10,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Exact ISO day text: four-digit year, two-digit month and day.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# Exact ISO day text: four-digit year, two-digit month and day. There is no year 0.
+ISO_DATE_PATTERN = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 # Command day text: four-digit year, one- or two-digit month and day, with
 # either dashes or slashes (not mixed).
-DASH_DAY_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
-SLASH_DAY_PATTERN = r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}$"
+COMMAND_DAY_PATTERN = r"^(?!0000)[0-9]{4}(-[0-9]{1,2}-[0-9]{1,2}|/[0-9]{1,2}/[0-9]{1,2})$"
 
 
 def _col(c: Column | str) -> Column:
@@ -33,22 +32,10 @@ def nan_to_null(c: Column | str) -> Column:
     return F.when(~F.isnan(c), c)
 
 
-def _named_day(text: Column, pattern: str, fmt: str) -> Column:
-    # Parsed, then checked against the text's own numbers, so that a lenient
-    # parser policy cannot roll 2024-02-30 over into March.
-    parts = r"^([0-9]{4})[-/]([0-9]{1,2})[-/]([0-9]{1,2})$"
-    d = F.try_to_date(text, fmt)
-    same = (
-        (F.year(d) == F.regexp_extract(text, parts, 1).try_cast("int"))
-        & (F.month(d) == F.regexp_extract(text, parts, 2).try_cast("int"))
-        & (F.dayofmonth(d) == F.regexp_extract(text, parts, 3).try_cast("int"))
-    )
-    return F.when(text.rlike(pattern) & same, d)
-
-
 def strict_iso_date(c: Column | str) -> Column:
     """The date named by text that is exactly ``yyyy-MM-dd`` and a real day, else NULL."""
-    return _named_day(_col(c), ISO_DATE_PATTERN, "yyyy-MM-dd")
+    # A cast knows no lenient mode that would roll 2024-02-30 over into March.
+    return F.when(_col(c).rlike(ISO_DATE_PATTERN), _col(c).try_cast("date"))
 
 
 def command_day(c: Column | str) -> Column:
@@ -57,8 +44,7 @@ def command_day(c: Column | str) -> Column:
     ``2024-08-19``, ``2024-8-19`` and ``2024/08/19`` name the same day;
     ``2024-02-30``, padded or mixed-separator text names none.
     """
-    c = _col(c)
-    return F.coalesce(_named_day(c, DASH_DAY_PATTERN, "yyyy-M-d"), _named_day(c, SLASH_DAY_PATTERN, "yyyy/M/d"))
+    return F.when(_col(c).rlike(COMMAND_DAY_PATTERN), F.translate(c, "/", "-").try_cast("date"))
 
 
 def volume_to_long(c: Column | str) -> Column:
@@ -90,11 +76,16 @@ def _whole_json(c: Column | str, kind: T.DataType) -> Column:
     return F.from_json(wrapped, T.StructType([T.StructField("value", kind), T.StructField("end", T.IntegerType())]))
 
 
-def _one_value(c: Column | str) -> Column:
-    """Whether a text that ``_whole_json`` could read is a single value: ``{},"b":{}`` passes there as a further field."""
+def _one_value(c: Column | str, closing: str) -> Column:
+    """Whether a text that ``_whole_json`` could read is a single value: ``{},"b":{}`` passes there as a further field.
+
+    It is when its first ``closing`` bracket is its last character, as in any
+    flat object. Other texts are put in a list, which must then hold them alone.
+    """
+    flat = F.instr(_col(c), closing) == F.char_length(_col(c))
     listed = F.concat(F.lit("["), _col(c), F.lit(",1]"))
     # Counting skips over the values but knows no NaN; only texts that hold one are parsed.
-    return F.coalesce(F.json_array_length(listed), F.size(F.from_json(listed, T.ArrayType(T.StringType())))) == 2
+    return flat | (F.coalesce(F.json_array_length(listed), F.size(F.from_json(listed, T.ArrayType(T.StringType())))) == 2)
 
 
 def parse_json_object(c: Column | str, schema: T.StructType) -> Column:
@@ -115,7 +106,7 @@ def parse_json_object(c: Column | str, schema: T.StructType) -> Column:
 
     def checked(r: Column) -> Column:
         fields = [converted(f, r["value"][f.name]) for f in schema.fields] or [r["value"]["_"].alias("_")]
-        return F.when((r["end"] == 1) & r["value"].isNotNull() & _one_value(c), F.struct(*fields))
+        return F.when((r["end"] == 1) & r["value"].isNotNull() & _one_value(c, "}"), F.struct(*fields))
 
     # The array binds the parsed value once for all fields.
     return F.get(F.transform(F.array(_whole_json(c, texts)), checked), F.lit(0))
@@ -124,7 +115,7 @@ def parse_json_object(c: Column | str, schema: T.StructType) -> Column:
 def json_array_elements(c: Column | str) -> Column:
     """The elements, as JSON text, of a text that is one JSON array; NULL for any other text."""
     whole = F.transform(
-        F.array(_whole_json(c, T.ArrayType(T.StringType()))), lambda r: F.when((r["end"] == 1) & _one_value(c), r["value"])
+        F.array(_whole_json(c, T.ArrayType(T.StringType()))), lambda r: F.when((r["end"] == 1) & _one_value(c, "]"), r["value"])
     )
     return F.get(whole, F.lit(0))
 
