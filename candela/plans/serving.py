@@ -4,19 +4,21 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from candela.config import materialize, new_work_dir
-from candela.operators import compaction, documents
+from candela.config import materialize, new_work_dir, shuffle_partitions
+from candela.operators import compaction, documents, refresh
 from candela.operators import indicators as ind
 from candela.plans.daily_history import indicator_sql
 from candela.plans.raw_zone import COMPACTED_ROWS_SQL
-from candela.schemas import DOCUMENT_COLUMNS, DOCUMENT_SCHEMA
+from candela.schemas import COMPACTED_SCHEMA, DOCUMENT_COLUMNS, DOCUMENT_SCHEMA
 from candela.sinks.index import read_index, seed_index, upsert_documents
 from candela.sinks.keyed import read_keyed, upsert_partitions
 from candela.sources.tables import read_table
+from candela.sources.zones import day_predicate, read_compacted
+from candela.streaming.compaction import compact_days
 
 
 def documents_from_compacted(compacted: DataFrame, params: ind.IndicatorParams = ind.DEFAULT_PARAMS) -> DataFrame:
@@ -29,30 +31,6 @@ def load_index(spark: SparkSession, compacted: DataFrame, index_root: str) -> in
     return upsert_documents(spark, index_root, documents_from_compacted(compacted))
 
 
-def recent_documents(
-    compacted: DataFrame, from_date: dt.date, params: ind.IndicatorParams = ind.DEFAULT_PARAMS
-) -> DataFrame:
-    """Documents for days from ``from_date`` on, equal to those of a full recompute.
-
-    Each ticker's series gets only its last ``params.lookback`` bars before
-    ``from_date`` as look-back (a window group limit, so earlier history
-    contributes that many rows per ticker and task to the shuffle).
-    """
-    start = F.lit(from_date).cast("date")
-    recent = compacted.where(F.col("date") >= start)
-    newest_first = Window.partitionBy("ticker").orderBy(
-        F.col("date").desc(), F.col("time").desc_nulls_last()
-    )
-    back = (
-        compacted.where(F.col("date") < start)
-        .withColumn("_r", F.row_number().over(newest_first))
-        .where(F.col("_r") <= params.lookback)
-        .drop("_r")
-    )
-    docs = documents.serving_documents(recent.unionByName(back), params)
-    return docs.where(F.col("date") >= F.lit(from_date.isoformat()))
-
-
 # A month of documents is one row per ticker and trading day of that month:
 # small enough to rewrite whole, coarse enough to keep files few.
 INDEX_PARTITION = "month"
@@ -63,7 +41,7 @@ def _with_month(documents: DataFrame) -> DataFrame:
 
 
 def seed_partitioned_index(spark: SparkSession, index_root: str, documents: DataFrame) -> None:
-    """Start a month-partitioned index (for ``load_recent_days``) from existing documents."""
+    """Start a month-partitioned index (for ``refresh_documents``) from existing documents."""
     upsert_partitions(spark, index_root, _with_month(documents), ["ticker_date"], [INDEX_PARTITION])
 
 
@@ -73,13 +51,60 @@ def read_partitioned_index(spark: SparkSession, index_root: str) -> DataFrame:
     return read_keyed(spark, index_root, schema).select(*DOCUMENT_COLUMNS)
 
 
-def load_recent_days(spark: SparkSession, compacted: DataFrame, index_root: str, from_date: dt.date) -> None:
-    """Upsert the documents of days from ``from_date`` on into a month-partitioned index.
+BAR_COUNTS_SCHEMA = T.StructType([f for f in COMPACTED_SCHEMA.fields if f.name in refresh.DAY_KEY] + [T.StructField("bars", T.LongType())])
+
+
+def refresh_documents(
+    spark: SparkSession,
+    compacted_root: str,
+    counts_root: str,
+    index_root: str,
+    days: list[dt.date],
+    new_bars: DataFrame | None = None,
+    params: ind.IndicatorParams = ind.DEFAULT_PARAMS,
+) -> DataFrame:
+    """Renew the documents that the compaction of ``days`` changed; returns them.
+
+    ``new_bars(ticker, date, time)`` are the bars of those days that differ
+    from before, by default all. ``counts_root`` keeps the number of bars per
+    ticker and day, from which follow the changed documents and the days with
+    the bars that they depend on. Only those day folders are read, and only
+    months with changed documents are rewritten in the index. The result equals
+    that of a full recompute.
+    """
+    zone = lambda dates: read_compacted(spark, compacted_root).where(day_predicate(dates))
+    if not days:
+        return spark.createDataFrame([], DOCUMENT_SCHEMA)
+    renewed = materialize(refresh.day_counts(zone(days), new_bars))
+    by_date = renewed.select(*BAR_COUNTS_SCHEMA.names).repartition(shuffle_partitions(spark), "date")
+    by_date.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(counts_root)
+
+    counts = read_keyed(spark, counts_root, BAR_COUNTS_SCHEMA).join(renewed.drop("bars"), refresh.DAY_KEY, "left")
+    wanted = materialize(refresh.days_to_read(counts, params.lookback))
+    dates = [r.date for r in wanted.select("date").distinct().collect()]  # one row per calendar day at most
+    bars = materialize(zone(dates).join(wanted, refresh.DAY_KEY, "left_semi"))
+    changed = wanted.where("changed").select("ticker", F.date_format("date", "yyyy-MM-dd").alias("date"))
+    docs = documents_from_compacted(bars, params).join(changed, refresh.DAY_KEY, "left_semi")
+    docs = materialize(docs.select(*DOCUMENT_COLUMNS))
+    upsert_partitions(spark, index_root, _with_month(docs), ["ticker_date"], [INDEX_PARTITION])
+    return docs
+
+
+def load_changes(
+    raw: DataFrame, last_load: dt.datetime, compacted_root: str, counts_root: str, index_root: str
+) -> DataFrame:
+    """Bring zone and index up to date with the bars of ``raw`` that arrived after ``last_load``; returns the changed documents.
 
-    Only the index partitions (months) of those days are read and rewritten.
+    Days that received such bars, however old, are compacted again, and no
+    others. On empty folders and with a time before all arrivals this is a
+    first load.
     """
-    docs = _with_month(recent_documents(compacted, from_date))
-    upsert_partitions(spark, index_root, docs, ["ticker_date"], [INDEX_PARTITION])
+    spark = raw.sparkSession
+    arrived = compaction.keyed_rows(raw.where(F.col("msg_ts") > F.lit(last_load).cast("timestamp_ntz")))
+    new_bars = materialize(arrived.select(*compaction.BAR_KEY).distinct())
+    days = [r.date for r in new_bars.select("date").distinct().collect()]  # one row per calendar day at most
+    compact_days(raw, days, compacted_root)
+    return refresh_documents(spark, compacted_root, counts_root, index_root, days, new_bars)
 
 
 def _stored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ import re
 from pyspark.sql import functions as F
 
 from candela.functions.html_blocks import div_blocks
-from candela.operators import documents, pages, vendor
+from candela.operators import compaction, documents, pages, vendor
 from candela.plans import feeds
 from candela.schemas import DOCUMENT_SCHEMA
 from candela.sinks.arrays import export_bar_arrays
@@ -163,24 +163,39 @@ def test_compacted_zone_reads_the_plain_day_folder_layout(spark, tmp_path):
     assert read_compacted(spark, str(tmp_path / "missing")).count() == 0
 
 
-def test_recent_day_documents_equal_a_full_recompute(spark, tmp_path):
-    from candela.operators import compaction
+def test_loading_changes_equals_a_full_load_and_leaves_other_months_alone(spark, tmp_path):
     from candela.plans import serving
 
-    folder = data_dir("sf0.01")
-    compacted = compaction.compacted_rows(spark.read.parquet(f"{folder}/raw_bars.parquet"))
-    start = dt.date(2024, 9, 1)
-    full = {r.ticker_date: r for r in serving.documents_from_compacted(compacted).collect() if r.date >= "2024-09-01"}
-    root = str(tmp_path / "index")
-    serving.load_recent_days(spark, compacted, root, start)
-    serving.load_recent_days(spark, compacted, root, start)
-    got = serving.read_partitioned_index(spark, root).collect()
-    assert len(got) == len(full) > 0
-    for r in got:
-        ref = full[r.ticker_date]
-        for c in DOCUMENT_SCHEMA.fieldNames():
-            a, b = r[c], ref[c]
-            assert a == b or (isinstance(a, float) and abs(a - b) <= 1e-9 * max(1.0, abs(b))), (c, r, ref)
+    def bar(ticker, day, minute, msg_id, arrived):
+        close = float((msg_id * 7919) % 101 + 50)
+        time = f"09:{minute:02d}" if minute is not None else None
+        return msg_id, dt.datetime(2025, 1, arrived), ticker, day, time, close
+
+    # "A" trades every third day and "B" only in some months, so bars that belong together lie in folders far apart.
+    days = [dt.date(2024, 1, 1) + dt.timedelta(days=i) for i in range(300)]
+    bars = [("A", d, m) for d in days[::3] for m in (None, 30, 31)] + [("B", d, None) for d in days if d.month in (1, 2, 6, 10)]
+    rows = [bar(*b, i, 1) for i, b in enumerate(bars)]
+    late = [("A", days[60], 31), ("A", days[61], 30), ("B", dt.date(2024, 2, 25), None), ("C", days[200], None)]
+    rows += [bar(*b, 10_000 + i, 3) for i, b in enumerate(late)]
+    raw = spark.createDataFrame(rows, "msg_id long, msg_ts timestamp_ntz, ticker string, date date, time string, close double")
+    empty = [F.lit(None).cast("double").alias(c) for c in ("open", "high", "low", "volume", "dividends", "stock_splits", "current_price")]
+    raw = raw.select("*", *empty, F.date_format("date", "yyyy").alias("year"), F.date_format("date", "MM").alias("month"), F.date_format("date", "dd").alias("day"))
+    full = {r.ticker_date: r for r in serving.documents_from_compacted(compaction.compacted_rows(raw)).collect()}
+
+    roots = [str(tmp_path / name) for name in ("zone", "counts", "index")]
+    first = serving.load_changes(raw.where("msg_id < 10000"), dt.datetime(1970, 1, 1), *roots)
+    before = {r.ticker_date: r for r in first.collect()}
+    files = lambda root: {p: p.stat().st_mtime_ns for p in (tmp_path / root).rglob("part-*")}
+    zone, index = files("zone"), files("index")
+    changed = {r.ticker_date: r for r in serving.load_changes(raw, dt.datetime(2025, 1, 2), *roots).collect()}
+    stored = {r.ticker_date: r for r in serving.read_partitioned_index(spark, roots[2]).collect()}
+    assert stored == full and changed == {k: full[k] for k in changed}
+    assert {k for k in full if full[k] != before.get(k)} <= set(changed)
+    # Two late days of "A" and the next 18 bars, three a day; the late bar of "B" and the next 19, one a day.
+    assert len([k for k in changed if k[0] == "A"]) == 8 and len([k for k in changed if k[0] == "B"]) == 20
+    assert sum(t == files("zone").get(p) for p, t in zone.items()) >= len(zone) - 4
+    assert {str(p).split("month=")[1][:7] for p, t in index.items() if files("index").get(p) != t} == {"2024-02", "2024-03", "2024-06", "2024-07"}
+    assert serving.load_changes(raw, dt.datetime(2025, 1, 4), *roots).count() == 0
 
 
 def test_reports_are_written_per_ticker_and_rewrites_leave_others(spark, tmp_path):
