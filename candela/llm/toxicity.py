@@ -1,17 +1,20 @@
 """Toxicity scores from two Kneser-Ney language models, one of toxic and one of ordinary text.
 
-Both models count word pairs and, for single words, the contexts in which they
-occur; each document counts a pair once. What a class says about a word is
-discounted and the rest filled up from counts shared by both classes, so a
-rare word tells them apart only as far as its own evidence goes. A text's
-features are the two models' log-likelihood difference per word over the whole
-text and over its most toxic stretch; a logistic curve fitted on labelled
-texts that the models haven't counted turns them into a score.
+Each model knows how many different words precede a word in texts of its class,
+and in how many of them a pair of words stands. Counts are discounted, and the
+discounted part is filled up from counts that both classes share: a word's from
+the share that the class has in all of them, a pair's from the class's share in
+its second word. How far a class's own count is believed at all depends on how
+far it lies from that expectation, so one or two chance finds of a rare
+expression hardly count and many of them count in full, without a threshold.
+
+A text's features are the difference of the two log-likelihoods per word, over
+the whole text and over its most toxic stretch; a logistic curve fitted on
+labelled texts that the models haven't counted turns them into a score.
 
 Every word and pair has counts of its own, in tables that grow with the
-corpus. A text is scored against those that tell the classes apart: the most
-frequent through a table of bounded size that every task holds, all others
-through a join.
+corpus. The most frequent values are in a table of bounded size that every task
+holds, all others are joined.
 """
 
 from __future__ import annotations
@@ -32,9 +35,11 @@ from candela.llm.token_counts import _least_frequency
 
 #: Pairs that a task gathers before it passes their counts on.
 GATHERED = 2_000_000
-DISCOUNT, CHANCE = 0.75, 6.0
+DISCOUNT = 0.75
+#: Standard deviations from the expected count at which half of what a word, or a pair, says is believed.
+BELIEVED_WORD, BELIEVED_PAIR = 6.0, 12.0
 #: Words of the stretch that is scored on its own.
-STRETCH = 12
+STRETCH = 6
 #: Labelled texts per class, at most, on which the curve is fitted.
 CURVE_ROWS = 6_000
 CURVE_PARTS = 20
@@ -87,39 +92,37 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield summed()
 
 
-def _discounted(count: Column, expected: Column) -> Column:
-    """What a class's ``count`` says relative to what backing off makes expected.
-
-    The difference is discounted by DISCOUNT and CHANCE times its standard deviation;
-    with nothing left of it, the expected value stands and the ratio is 1.
-    """
-    apart = count - expected
-    left = F.greatest(F.abs(apart) - DISCOUNT - CHANCE * F.sqrt(expected), F.lit(0.0))
-    return (expected + F.signum(apart) * left + 1e-3) / (expected + 1e-3)
+def _value(ordinary: Column, toxic: Column, share: Column, believed: float) -> Column:
+    """Log-likelihood difference of an expression of which the shared counts expect the toxic ``share`` in toxic texts."""
+    n = ordinary + toxic
+    filled = lambda count, part: (F.greatest(count - DISCOUNT, F.lit(0.0)) + DISCOUNT * part) / (n * part)
+    apart = F.pow((toxic - n * share) / F.sqrt(n * share * (1 - share)), 4)
+    # Three decimals are exact enough, and spare an entry for the many expressions that say nothing.
+    return F.round(F.log(filled(toxic, share) / filled(ordinary, 1 - share)) * apart / (apart + believed**4), 3)
 
 
 def _evidence(texts: DataFrame) -> DataFrame:
-    """``(key, value, n)`` of every word and pair in ``texts(toxic, text)`` that tells the classes apart.
+    """``(key, value, n)`` of the words and pairs in ``texts(toxic, text)``.
 
-    ``value`` is its log-likelihood difference, a pair's being what it adds to its second word's.
+    ``value`` is the log-likelihood difference, a pair's being what it adds to its second word's.
     """
     counts = texts.mapInArrow(_count, "pair long, word long, ordinary long, toxic long").groupBy("pair", "word")
     counts = staged(counts.agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")), "pair-counts")
-    size = [float(max(n or 0, 1)) for n in counts.agg(F.sum("ordinary"), F.sum("toxic")).first()]
     n = F.col("ordinary") + F.col("toxic")
 
-    words = counts.groupBy("word").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
-    ratio = [_discounted(F.col(c), n * (s / sum(size))) for c, s in zip(("ordinary", "toxic"), size, strict=True)]
-    words = words.select("word", n.alias("n"), ratio[0].alias("r0"), ratio[1].alias("r1"))
-    words = staged(words.where("r0 <> 1 or r1 <> 1"), "telling-words")
-
-    # A pair is expected in each class as often as its second word makes likely.
-    share = [F.coalesce(r, F.lit(1.0)) * s for r, s in zip(("r0", "r1"), size, strict=True)]
-    ratio = [_discounted(F.col(c), n * s / (share[0] + share[1])) for c, s in zip(("ordinary", "toxic"), share, strict=True)]
-    pairs = counts.join(words.drop("n"), "word", "left").select(
-        F.col("pair").alias("key"), F.log(ratio[1] / ratio[0]).alias("value"), n.alias("n")
+    preceding = [F.count_if(F.col(c) > 0).alias(c) for c in ("ordinary", "toxic")]
+    words = staged(counts.groupBy("word").agg(F.sum(n).alias("n"), *preceding), "word-counts")
+    ordinary, toxic = (float(k or 0) + 1 for k in words.agg(F.sum("ordinary"), F.sum("toxic")).first())
+    share = F.lit(toxic / (ordinary + toxic))
+    words = words.select("word", "n", _value(F.col("ordinary"), F.col("toxic"), share, BELIEVED_WORD).alias("value"))
+
+    # A pair is expected in toxic texts as often as its second word makes likely. In a single text it says no more than that word.
+    odds = F.exp("value") * (toxic / ordinary)
+    pairs = counts.where(n > 1).join(words.drop("n"), "word").withColumn("share", odds / (1 + odds))
+    pairs = pairs.select(
+        F.col("pair").alias("key"), _value(F.col("ordinary"), F.col("toxic"), F.col("share"), BELIEVED_PAIR).alias("value"), n.alias("n")
     )
-    words = words.select(F.col("word").alias("key"), F.log(F.col("r1") / F.col("r0")).alias("value"), "n")
+    words = words.select(F.col("word").alias("key"), "value", "n")
     return staged(words.union(pairs).where("value <> 0"), "toxicity-evidence")
 
 
