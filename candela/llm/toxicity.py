@@ -97,8 +97,8 @@ def _value(ordinary: Column, toxic: Column, share: Column, believed: float) -> C
     n = ordinary + toxic
     filled = lambda count, part: (F.greatest(count - DISCOUNT, F.lit(0.0)) + DISCOUNT * part) / (n * part)
     apart = F.pow((toxic - n * share) / F.sqrt(n * share * (1 - share)), 4)
-    # Three decimals are exact enough, and spare an entry for the many expressions that say nothing.
-    return F.round(F.log(filled(toxic, share) / filled(ordinary, 1 - share)) * apart / (apart + believed**4), 3)
+    # In tenths, exact enough for sums over several words, a text's values take a byte each.
+    return F.round(F.log(filled(toxic, share) / filled(ordinary, 1 - share)) * apart / (apart + believed**4), 1)
 
 
 def _evidence(texts: DataFrame) -> DataFrame:
@@ -111,14 +111,15 @@ def _evidence(texts: DataFrame) -> DataFrame:
     n = F.col("ordinary") + F.col("toxic")
 
     preceding = [F.count_if(F.col(c) > 0).alias(c) for c in ("ordinary", "toxic")]
-    words = staged(counts.groupBy("word").agg(F.sum(n).alias("n"), *preceding), "word-counts")
+    words = staged(counts.groupBy("word").agg(*preceding), "word-counts")
     ordinary, toxic = (float(k or 0) + 1 for k in words.agg(F.sum("ordinary"), F.sum("toxic")).first())
     share = F.lit(toxic / (ordinary + toxic))
-    words = words.select("word", "n", _value(F.col("ordinary"), F.col("toxic"), share, BELIEVED_WORD).alias("value"))
+    words = words.select("word", n.alias("n"), _value(F.col("ordinary"), F.col("toxic"), share, BELIEVED_WORD).alias("value"))
+    words = staged(words.where("value <> 0"), "telling-words")
 
     # A pair is expected in toxic texts as often as its second word makes likely. In a single text it says no more than that word.
-    odds = F.exp("value") * (toxic / ordinary)
-    pairs = counts.where(n > 1).join(words.drop("n"), "word").withColumn("share", odds / (1 + odds))
+    odds = F.exp(F.coalesce("value", F.lit(0.0))) * (toxic / ordinary)
+    pairs = counts.where(n > 1).join(words.drop("n"), "word", "left").withColumn("share", odds / (1 + odds))
     pairs = pairs.select(
         F.col("pair").alias("key"), _value(F.col("ordinary"), F.col("toxic"), F.col("share"), BELIEVED_PAIR).alias("value"), n.alias("n")
     )
@@ -126,38 +127,33 @@ def _evidence(texts: DataFrame) -> DataFrame:
     return staged(words.union(pairs).where("value <> 0"), "toxicity-evidence")
 
 
-FOUND = "array<struct<at: int, value: double>>"
-PLACES = f"row long, words int, found {FOUND}, rest array<struct<at: int, key: long>>"
+PLACES = "row long, found binary, rest array<struct<at: int, key: long>>"
 
 
 def _look_up(held) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Values of each text's words and pairs that the task's table holds, and keys of those to be joined."""
-
-    def lists(places: list[np.ndarray], name: str, values: list[np.ndarray]) -> pa.Array:
-        ends = np.cumsum([0, *map(len, places)]).astype(np.int32)
-        flat = [pa.array(np.concatenate(places).astype(np.int32)), pa.array(np.concatenate(values))]
-        return pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays(flat, ["at", name]))
+    """What the task's table says about each word of a text, in tenths, and the keys of words and pairs to be joined."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, value, others = held.value
         number = TaskContext.get().partitionId() << 33
         for block in text_blocks(batches):
-            sizes, at, values, rest_at, rest = [], [], [], [], []
+            found, rest_at, rest = [], [], []
             for words in _words(block.column("text").to_pylist()):
                 keys, place = np.concatenate([words, _pairs(words)]), np.tile(np.arange(len(words)), 2)
                 i = np.searchsorted(known, keys)
                 hit = known[i] == keys
                 open_ = ~hit & flagged(others, keys)
-                sizes.append(len(words))
-                at.append(place[hit])
-                values.append(value[i[hit]])
+                tenths = np.rint(10 * np.bincount(place[hit], value[i[hit]], len(words)))
+                found.append(np.clip(tenths, -127, 127).astype(np.int8).tobytes())
                 rest_at.append(place[open_])
                 rest.append(keys[open_].view(np.int64))
+            ends = np.cumsum([0, *map(len, rest)]).astype(np.int32)
+            flat = [pa.array(np.concatenate(rest_at).astype(np.int32)), pa.array(np.concatenate(rest))]
             out = block.drop_columns(["text"])
-            out = out.append_column("row", pa.array(range(number, number + len(sizes)), pa.int64()))
-            out = out.append_column("words", pa.array(sizes, pa.int32()))
-            yield out.append_column("found", lists(at, "value", values)).append_column("rest", lists(rest_at, "key", rest))
-            number += len(sizes)
+            out = out.append_column("row", pa.array(range(number, number + len(found)), pa.int64()))
+            out = out.append_column("found", pa.array(found, pa.binary()))
+            yield out.append_column("rest", pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(flat, ["at", "key"])))
+            number += len(found)
 
     return run
 
@@ -165,16 +161,16 @@ def _look_up(held) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBat
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Mean difference over all words of a text, and over the stretch where it is largest."""
     for batch in batches:
-        found, features = batch.column("found"), np.zeros((batch.num_rows, 2))
-        ends, flat = found.offsets.to_numpy(), found.values
-        at, value = flat.field("at").to_numpy(), flat.field("value").to_numpy()
-        for k, words in enumerate(batch.column("words").to_pylist()):
-            if ends[k] < ends[k + 1]:
-                here = slice(ends[k], ends[k + 1])
-                sums = np.concatenate([[0.0], np.cumsum(np.bincount(at[here], value[here], words))])
-                n = min(STRETCH, words)
-                features[k] = sums[-1] / words, (sums[n:] - sums[:-n]).max() / STRETCH
-        rest = batch.drop_columns(["words", "found"])
+        features = np.zeros((batch.num_rows, 2))
+        for k, (found, more) in enumerate(zip(batch.column("found").to_pylist(), batch.column("more").to_pylist(), strict=True)):
+            values = np.frombuffer(found, np.int8) / 10
+            for joined in more or ():
+                values[joined["at"]] += joined["value"]
+            if len(values):
+                sums = np.concatenate([[0.0], np.cumsum(values)])
+                n = min(STRETCH, len(values))
+                features[k] = sums[-1] / len(values), (sums[n:] - sums[:-n]).max() / STRETCH
+        rest = batch.drop_columns(["found", "more"])
         yield rest.append_column("mean", pa.array(features[:, 0])).append_column("peak", pa.array(features[:, 1]))
 
 
@@ -200,8 +196,10 @@ class ToxicityModel:
         rows = staged(docs.select(*kept.names, "text").mapInArrow(_look_up(self.held), with_places), "known-values")
         more = rows.select("row", F.explode("rest").alias("r")).select("row", "r.*").join(self.rare, "key")
         more = more.groupBy("row").agg(F.collect_list(F.struct("at", "value")).alias("more"))
-        found = F.concat("found", F.coalesce("more", F.expr(f"cast(array() as {FOUND})"))).alias("found")
-        rows = rows.join(more, "row", "left").select(*kept.names, "words", found)
+        # Few texts have anything left to join; the others stay where they are.
+        is_open = F.size("rest") > 0
+        joined = rows.where(is_open).join(more, "row", "left").select(*kept.names, "found", "more")
+        rows = rows.where(~is_open).select(*kept.names, "found", F.lit(None).cast(more.schema["more"].dataType).alias("more")).union(joined)
         return rows.mapInArrow(_features, StructType([*kept, *StructType.fromDDL("mean double, peak double")]))
 
     def fit(self, features: np.ndarray, toxic: np.ndarray) -> None:
