@@ -71,6 +71,19 @@ RAW_ZONE_SCHEMA = T.StructType(
     ]
 )
 
+# Messages that could not become a bar, as they arrived, with the reason.
+QUARANTINE_SCHEMA = T.StructType(
+    [
+        T.StructField("msg_id", T.LongType()),
+        T.StructField("msg_partition", T.IntegerType()),
+        T.StructField("msg_offset", T.LongType()),
+        T.StructField("msg_ts", T.TimestampNTZType()),
+        T.StructField("msg_key", T.StringType()),
+        T.StructField("payload", T.StringType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)
+
 # The compacted zone: one row per (ticker, date, time), latest arrival kept.
 COMPACTED_SCHEMA = T.StructType(
     [
