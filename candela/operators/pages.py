@@ -9,6 +9,7 @@ from __future__ import annotations
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 from candela.functions import html_blocks
 from candela.functions.html_blocks import div_blocks
@@ -17,23 +18,31 @@ from candela.functions.html_blocks import div_blocks
 cloudpickle.register_pickle_by_value(html_blocks)
 
 DEFAULT_CLASS = "stock-class"
-BLOCK_SCHEMA = "page_id bigint, pos int, text string"
+BLOCK_FIELDS = [T.StructField("pos", T.IntegerType()), T.StructField("text", T.StringType())]
 
 
-def extract_html_blocks(pages: DataFrame, class_name: str = DEFAULT_CLASS) -> DataFrame:
-    """``page_id, pos, text`` for each matching div; ``pos`` is 1-based per page."""
+def extract_html_blocks(pages: DataFrame, class_name: str = DEFAULT_CLASS, keep: list[str] | None = None) -> DataFrame:
+    """``page_id, pos, text`` for each matching div; ``pos`` is 1-based per page.
+
+    ``keep`` names further columns of ``pages`` to put on every block.
+    """
+    carried = ["page_id", *(keep or [])]
 
     def blocks(batches):
         for batch in batches:
-            ids, positions, texts = [], [], []
-            for page_id, html in zip(batch.column("page_id").to_pylist(), batch.column("html").to_pylist()):
+            rows, positions, texts = [], [], []
+            for row, html in enumerate(batch.column("html").to_pylist()):
                 for pos, text in enumerate(div_blocks(html, class_name), start=1):
-                    ids.append(page_id)
+                    rows.append(row)
                     positions.append(pos)
                     texts.append(text)
+            of_page = [batch.column(c).take(pa.array(rows, pa.int64())) for c in carried]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(positions, pa.int32()), pa.array(texts, pa.string())],
-                names=["page_id", "pos", "text"],
+                [*of_page, pa.array(positions, pa.int32()), pa.array(texts, pa.string())],
+                names=[*carried, "pos", "text"],
             )
 
-    return pages.select("page_id", "html").mapInArrow(blocks, BLOCK_SCHEMA)
+    fields = [*pages.select(*carried).schema.fields, *BLOCK_FIELDS]
+    return pages.select(*carried, "html").mapInArrow(blocks, T.StructType(fields)).select(
+        "page_id", "pos", "text", *(keep or [])
+    )

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from candela.config import materialize, new_work_dir
-from candela.operators import pages, vendor
+from candela.operators import board, pages, vendor
 from candela.operators.decode import encode_messages
 from candela.plans.daily_history import daily_bars
 from candela.sinks.arrays import export_bar_arrays
@@ -52,6 +52,14 @@ def page_block_scrape(spark: SparkSession, tables_dir: str, class_name: str = pa
     return pages.extract_html_blocks(read_table(spark, tables_dir, "web_pages"), class_name)
 
 
+def board_pages_to_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily bars from the quotes on fetched quote-board pages, published to a bar log."""
+    blocks = pages.extract_html_blocks(read_table(spark, tables_dir, "web_pages"), keep=["fetched_at"])
+    bars = materialize(board.board_bars(board.quotes(blocks)))
+    publish_log(encode_messages(bars), new_work_dir(spark, "board-bars"))
+    return bars
+
+
 # Reference SQL (DuckDB dialect) over the landed tables, stating what the jobs
 # above return. Tests compare the jobs with it.
 
