@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from candela.sources.zones import read_raw_zone
 from candela.streaming.compaction import start_command_compaction
 from candela.streaming.ingest import start_bar_ingest
+from candela.streaming.runner import run_to_end
 
 
 def start_consumers(
@@ -29,17 +30,25 @@ def start_consumers(
     trigger: dict | None = None,
     files_per_day: int = 1,
     on_compacted: Callable[[list], None] | None = None,
+    bars_first: bool = False,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Start the ingest and compaction queries; returns (ingest, compaction).
 
     ``on_compacted(days)`` runs after each compaction batch (for example to
-    refresh the serving documents of those days).
+    refresh the serving documents of those days). With ``bars_first``, for
+    triggers that end, compaction waits until the ingest has ended.
     """
     root = checkpoint_root.rstrip("/")
     ingest = start_bar_ingest(bars, raw_root, f"{root}/ingest", trigger, query_name=None)
+
+    def landed() -> DataFrame:
+        if bars_first:
+            run_to_end(ingest)
+        return read_raw_zone(spark, raw_root)
+
     compaction = start_command_compaction(
         commands,
-        lambda: read_raw_zone(spark, raw_root),
+        landed,
         compacted_root,
         f"{root}/compaction",
         trigger,

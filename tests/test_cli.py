@@ -1,10 +1,13 @@
 """The command-line runner finds every job and runs one."""
 
+import json
 import os
 import subprocess
 import sys
 
-from candela.__main__ import jobs
+from candela.__main__ import jobs, main
+from candela.plans.serving import read_partitioned_index
+from candela.sources.zones import read_compacted, read_raw_zone
 from tests.compare import data_dir
 
 
@@ -25,3 +28,20 @@ def test_cli_writes_a_result(tmp_path):
         cwd=os.path.dirname(os.path.dirname(os.path.abspath(__file__))),
     )
     assert any(p.suffix == ".parquet" for p in out.iterdir())
+
+
+def test_history_files_reach_the_index_over_topic_folders(spark, tmp_path):
+    # Sessions are shared by the tests, so main() joins this one. The bars are made up for the test.
+    bar = lambda day, close: {"Ticker": "A", "Date": f"2024-03-0{day}", "Close": close}
+    for name, bars in {"a": [bar(4, 1.0), bar(5, 2.0), bar(4, 3.0)], "b": [bar(5, 4.0), bar(6, 5.0)]}.items():
+        (tmp_path / f"{name}_stock_data.json").write_text(json.dumps(bars, indent=2))
+    (tmp_path / "c_stock_data.json").write_text("[{")
+    root, topics = str(tmp_path / "work"), ["--bars", str(tmp_path / "bars"), "--commands", str(tmp_path / "commands")]
+    for run in (1, 2):
+        main(["publish-history", f"{tmp_path}/*_stock_data.json", *topics])
+        main(["publish-commands", "2024-03-04", "2024-03-05", *topics])
+        main(["consume", root, *topics])
+        assert read_raw_zone(spark, f"{root}/raw").count() == 5 * run
+        want = [("A_2024-03-04", 3.0), ("A_2024-03-05", 4.0)]
+        assert sorted((r.ticker_date, r.close) for r in read_partitioned_index(spark, f"{root}/index").collect()) == want
+        assert read_compacted(spark, f"{root}/compacted").count() == 2
