@@ -10,8 +10,12 @@ nested in each other each give their own row.
 
 from __future__ import annotations
 
+import re
 from html.parser import HTMLParser
 
+# Python refuses to read decimal numbers of many thousand digits; no character has one.
+ENDLESS_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
+
 
 class _DivBlocks(HTMLParser):
     def __init__(self, class_name: str):
@@ -76,6 +80,7 @@ def div_blocks(html: str | None, class_name: str) -> list[str]:
     """Texts of the ``div`` elements of ``html`` whose class list holds ``class_name``."""
     if html is None:
         return []
+    html = ENDLESS_REFERENCE.sub("\ufffd", html)
     parser = _DivBlocks(class_name)
     # Nothing behind the last ">" can be a tag. The parser would look for one's end at every "<" there.
     end = html.rfind(">") + 1

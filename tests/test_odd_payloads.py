@@ -44,6 +44,7 @@ def test_an_odd_declaration_keeps_the_page_readable():
     assert div_blocks('<![foo]><div class="x">a</div>', "x") == ["a"]
     assert div_blocks('<div class="x">a<![CDATA[ <b>b</b> &lt; 1 < 2 &amp; <a href', "x") == ["ab < 1 < 2 & <a href"]
     assert div_blocks('<div class="x">a<!-- <b>b</b>', "x") == ["a"]
+    assert div_blocks(f'<div class="x">a&#{"9" * 5000};</div>', "x") == ["a\ufffd"]
 
 
 def test_long_broken_pages_take_time_in_proportion():
