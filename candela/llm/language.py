@@ -12,7 +12,7 @@ of unknown language.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from html import unescape
 
 import numpy as np
@@ -20,11 +20,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candela.llm.common import restored, staged, text_blocks
+from candela.llm.common import restored, small_batches, staged, text_blocks
 
 UNKNOWN = "und"
 SLOTS = 1 << 16
-#: Labelled texts per language, at most, from which the trigram model is fitted.
+#: Labelled texts per language, about, from which the trigram model is fitted.
 MODEL_TEXTS = 1000
 #: Declared languages are taken to be right this often.
 DECLARED_RIGHT = 0.9
@@ -37,12 +37,36 @@ _FOLD = np.arange(256, dtype=np.uint32)
 _FOLD[65:91] += 32
 _FOLD[:65] = _FOLD[91:97] = _FOLD[123:128] = 32  # whatever isn't a letter ends a word
 
-TAG = re.compile(r"<(?:!--.*?--|(script|style)\b.*?</\1\s*|[^>]*)>", re.I | re.S)
+#: What begins a stretch that isn't text, and what ends it; other tags end at the next ">".
+HIDDEN = re.compile(r"<(?:(!--)|(script\b)|(style\b))", re.I)
+ENDS = [re.compile(p, re.I) for p in (r"-->", r"</script\s*>", r"</style\s*>")]
+#: Python refuses to read decimal numbers of many thousand digits; no character has one.
+ENDLESS_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
 
 
 def visible_text(html: str | None) -> str:
-    """An HTML page without its tags, comments, scripts and styles."""
-    return unescape(TAG.sub(" ", html or ""))
+    """An HTML page without its tags, comments, scripts and styles.
+
+    A "<" that nothing closes is text. The time grows in line with the page's
+    length, also where markup is broken: an end that was once looked for in
+    vain isn't looked for again.
+    """
+    html = html or ""
+    parts, at, ends = [], 0, list(ENDS)
+    while (start := html.find("<", at)) >= 0:
+        parts.append(html[at:start])
+        at = 0
+        if hidden := HIDDEN.match(html, start):
+            kind = hidden.lastindex - 1
+            if ends[kind]:
+                end = ends[kind].search(html, hidden.end())
+                at = end.end() if end else 0
+                ends[kind] = ends[kind] if end else None
+        at = at or html.find(">", start) + 1
+        if not at:
+            at = start
+            break
+    return unescape(ENDLESS_REFERENCE.sub("\ufffd", " ".join([*parts, html[at:]])))
 
 
 def _trigrams(text: str | None) -> np.ndarray:
@@ -54,14 +78,30 @@ def _trigrams(text: str | None) -> np.ndarray:
     return (slot ^ (slot >> np.uint32(15))) & np.uint32(SLOTS - 1)
 
 
+def trigram_counts(texts: Iterable[str | None]) -> np.ndarray:
+    """How often each trigram slot occurs in ``texts``."""
+    counts = np.zeros(SLOTS, np.int64)
+    for text in texts:
+        counts += np.bincount(_trigrams(text), minlength=SLOTS)
+    return counts
+
+
+def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts: dict[str, np.ndarray] = {}
+    for block in text_blocks(batches):
+        for lang, text in zip(block.column("lang").to_pylist(), block.column("text").to_pylist(), strict=True):
+            counts[lang] = counts.get(lang, 0) + trigram_counts([text])
+    for lang, found in counts.items():
+        slots = np.flatnonzero(found)
+        yield pa.record_batch({"lang": [lang] * len(slots), "slot": slots, "n": found[slots]})
+
+
 class LanguageModel:
     """Log-probability of each trigram slot in each language."""
 
-    def __init__(self, samples: dict[str, list[str]]):
-        self.languages = sorted(samples)
-        counts = np.array(
-            [np.bincount(np.concatenate([_trigrams(t) for t in samples[k]]), minlength=SLOTS) for k in self.languages]
-        ).reshape(len(self.languages), SLOTS)
+    def __init__(self, counts: dict[str, np.ndarray]):
+        self.languages = sorted(counts)
+        counts = np.array([counts[k] for k in self.languages]).reshape(len(self.languages), SLOTS)
         spread = 0.05
         self.log = np.log((counts + spread) / (counts.sum(axis=1, keepdims=True) + spread * SLOTS)).astype(np.float32)
         #: What a trigram of no language is worth: drawn from a few thousand common slots.
@@ -77,17 +117,25 @@ class LanguageModel:
 
 
 def train_language_model(texts: DataFrame, languages: tuple[str, ...]) -> LanguageModel:
-    """A model from about ``MODEL_TEXTS`` rows of ``texts(text, lang)`` per language, drawn by hash."""
-    texts = texts.where(F.col("lang").isin(*languages) & (F.octet_length("text") > 0)).select("lang", "text")
-    samples = {k: [""] for k in languages}
-    held = {r.lang: r["count"] for r in texts.groupBy("lang").count().collect()}
-    # The share of a language's rows to take, in millionths of the hash range.
-    taken = F.lit(0)
-    for k, n in held.items():
-        taken = F.when(F.col("lang") == k, -(-1_000_000 * MODEL_TEXTS // n)).otherwise(taken)
-    for r in texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < taken).toLocalIterator():
-        samples[r.lang].append(r.text)
-    return LanguageModel(samples)
+    """A model from about ``MODEL_TEXTS`` different texts of ``texts(text, lang)`` per language, drawn by hash.
+
+    Copies of a text count once. Tasks count the trigrams, so what the driver
+    receives doesn't depend on how many or how long the texts are.
+    """
+    texts = texts.where(F.col("lang").isin(*languages) & (F.octet_length("text") > 0))
+    texts = texts.select("lang", "text", F.xxhash64("text").alias("hash"))
+    held = texts.groupBy("lang").agg(F.approx_count_distinct("hash").alias("texts")).collect()
+    share = F.lit(0.0)
+    for r in held:
+        share = F.when(F.col("lang") == r.lang, MODEL_TEXTS / r.texts).otherwise(share)
+    drawn = texts.where(F.shiftrightunsigned("hash", 11) / F.lit(float(2**53)) < share).dropDuplicates(["lang", "hash"])
+    counted = drawn.select("lang", "text").mapInArrow(_count_by_language, "lang string, slot long, n long")
+    counts = {k: np.zeros(SLOTS, np.int64) for k in languages}
+    with small_batches(texts.sparkSession):
+        found = counted.groupBy("lang", "slot").agg(F.sum("n").alias("n")).toPandas()
+    for lang, of_lang in found.groupby("lang"):
+        counts[lang][of_lang["slot"]] = of_lang["n"]
+    return LanguageModel(counts)
 
 
 def identify_languages(rows: DataFrame, model: LanguageModel, markup: bool = False) -> DataFrame:
@@ -174,7 +222,7 @@ def pages_evidence(pages: DataFrame) -> DataFrame:
     return pages.select(
         F.col("page_id").cast("long").alias("id"),
         F.col("html").alias("text"),
-        F.regexp_extract("html", r"(?i)<html[^>]*\slang\s*=\s*[\"']?([A-Za-z]{2})", 1).alias("declared"),
+        F.regexp_extract("html", r"(?i)<html[^<>]*\slang\s*=\s*[\"']?([A-Za-z]{2})", 1).alias("declared"),
         host.alias("host"),
         F.substring_index(host, ".", -1).alias("suffix"),
     )

@@ -4,8 +4,10 @@ An address or number names somebody; a word that the corpus shows in the same
 texts as that address names them too. For each identifier and each term that
 share a text the corpus says how much the term tells about the identifier:
 their pointwise mutual information as a share of the identifier's own
-information content, less where few texts speak for it. Terms above a
-threshold are disclosing wherever they stand.
+information content, less where little evidence speaks for it. A text is one
+piece of evidence, shared among its rare words: a lone name beside an address
+gives it away, ten unusual words beside it do not. Terms above a threshold are
+disclosing wherever they stand.
 """
 
 from __future__ import annotations
@@ -17,10 +19,12 @@ from math import inf
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from candela.llm.bitmaps import flagged, key_bitmap
 from candela.llm.common import staged, text_blocks
@@ -33,8 +37,8 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 HOST = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DIGIT = re.compile(r"[0-9]")
-TERM = re.compile(r"[^\W\d_]{3,40}")
-#: With n different texts as evidence, n / (n + DOUBT) of what a term tells is believed.
+TERM = re.compile(r"[^\W\d_]{2,}")
+#: With n texts' worth of evidence, n / (n + DOUBT) of what a term tells is believed.
 DOUBT = 0.5
 
 
@@ -138,6 +142,20 @@ def _texts_with(bitmap) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
     return run
 
 
+def _rare(frequent) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """How many terms of each text are not among the frequent ones."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            terms = batch.column("terms")
+            common = np.append(0, np.cumsum(flagged(frequent.value, terms.flatten().to_numpy().view(np.uint64))))
+            ends = np.append(0, np.cumsum(pc.list_value_length(terms).to_numpy()))
+            rare = np.diff(ends) - np.diff(common[ends])
+            yield batch.append_column("rare", pa.array(rare, pa.int64()))
+
+    return run
+
+
 def _mark(bitmap, kept: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Identifiers of each text, and the places of terms that the bitmap may flag."""
     span = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
@@ -178,20 +196,31 @@ def disclosing_terms(docs: DataFrame, disclosure: float) -> DataFrame:
         F.first("entities").alias("entities"), F.first("terms").alias("terms"), F.count("*").alias("times")
     )
     texts = staged(texts, "texts-with-identifiers")
-    near = texts.select("times", "terms", F.explode("entities").alias("entity"))
-    entity = near.groupBy("entity").agg(F.sum("times").alias("of_entity"))
-    together = near.select("times", "entity", F.explode("terms").alias("key")).groupBy("entity", "key")
-    together = together.agg(F.sum("times").alias("both"), F.count("*").alias("seen"))
-
     # How many texts hold a term anywhere; only words that may stand beside an identifier leave the task.
     terms = docs.sparkSession.sparkContext.broadcast(key_bitmap(texts.select(F.explode("terms").alias("key"))))
     common = docs.select("text").mapInArrow(_texts_with(terms), "key long, n long")
-    common = common.groupBy("key").agg(F.sum("n").alias("of_term"))
+    common = staged(common.groupBy("key").agg(F.sum("n").alias("of_term")), "term-counts")
     total = float(max(docs.count(), 1))
+    # A word is rare if it could disclose an identifier that stands in one text.
+    frequent = docs.sparkSession.sparkContext.broadcast(key_bitmap(common.where(F.col("of_term") > total ** (1 - disclosure))))
+    texts = texts.mapInArrow(_rare(frequent), T.StructType([*texts.schema.fields, T.StructField("rare", T.LongType())]))
+
+    # Identifiers that stand in the same texts are judged as one, so a long list of them costs no more than one.
+    held = texts.select("content", "times", F.explode("entities").alias("entity"))
+    groups = held.groupBy("entity").agg(
+        F.sum("times").alias("of_entity"), F.bit_xor("content").alias("a"), F.bit_xor(F.xxhash64("content")).alias("b")
+    )
+    groups = groups.select("entity", "of_entity", F.xxhash64("a", "b", "of_entity").alias("group"))
+    of_text = held.join(groups, "entity").select("content", "group", "of_entity").distinct()
+    near = texts.select("content", "times", "terms", "rare").join(of_text, "content")
+    together = near.select("times", "rare", "group", "of_entity", F.explode("terms").alias("key"))
+    together = together.groupBy("group", "of_entity", "key").agg(
+        F.sum("times").alias("both"), F.round(F.sum(1 / F.greatest("rare", F.lit(1))), 6).alias("seen")
+    )
     tells = F.log(total * F.col("both") / (F.col("of_term") * F.col("of_entity")))
     believed = tells * F.col("seen") / (F.col("seen") + DOUBT)
     telling = (tells > 0) & (believed >= disclosure * F.log(total / F.col("of_entity")))
-    return staged(together.join(entity, "entity").join(common, "key").where(telling).select("key").distinct(), "disclosing-terms")
+    return staged(together.join(common, "key").where(telling).select("key").distinct(), "disclosing-terms")
 
 
 def find_personal_data(docs: DataFrame, disclosure: float = 0.6) -> DataFrame:
@@ -201,7 +230,8 @@ def find_personal_data(docs: DataFrame, disclosure: float = 0.6) -> DataFrame:
     exclusive, by kind (email, ip, card, phone, term), then start. A term is
     disclosing when it tells at least ``disclosure`` of what there is to know
     about an identifier in the same text, and is then marked in all texts.
-    The fewer different texts show the two together, the more it has to tell.
+    The fewer different texts show the two together, and the more rare words
+    those hold, the more it has to tell. Terms are words of two letters or more.
     Null and empty texts have no spans; repeated rows are separate documents.
     """
     return _marked(docs, disclosure, [])
